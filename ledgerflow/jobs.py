@@ -402,3 +402,7 @@ def stream_dedup_by_hash(spark: SparkSession, root: str) -> DataFrame:
 def stream_block_tx_join(spark: SparkSession, root: str) -> DataFrame:
     log = _changelog(spark, "stream_join", live.block_tx_join_stream(spark, _topic_source(root)), "append")
     return live.block_tx_join_view(log)
+
+
+def approx_heavy_receivers(spark: SparkSession, root: str) -> DataFrame:
+    return addresses.approx_heavy_receivers(_txs(spark, root))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import WEI, addr, count_if, fee_wei, utc_day, wei_sum, wei_sum_or_zero
 from ledgerflow.operators.dedup import first_per_key
+from ledgerflow.operators.heavy_hitters import frequent_items
 from ledgerflow.plans.common import unique_transactions
 
 
@@ -246,3 +247,14 @@ def address_daily_net_flow(txs: DataFrame) -> DataFrame:
     # One row per (address, day): the running window holds an address's days, not its rows.
     running = Window.partitionBy("address").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return daily.withColumn("running_net_wei", F.sum("net_wei").over(running).cast(WEI))
+
+
+def approx_heavy_receivers(txs: DataFrame, support: float = 0.01, epsilon: float = 0.001) -> DataFrame:
+    """Recipients of at least ``support`` of all rows, from one bounded-memory pass.
+
+    Every row counts (repeats included). Estimates never exceed the true
+    count and fall short of it by at most ``epsilon`` of all rows.
+    """
+    rows = txs.where(F.col("to_address").isNotNull()).select(addr("to_address").alias("to_address"))
+    found = frequent_items(rows, "to_address", support, epsilon)
+    return found.select(F.col("item").alias("to_address"), F.col("est").cast("bigint").alias("est_count"))
