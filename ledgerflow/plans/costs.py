@@ -101,18 +101,24 @@ def daily_fee_percentiles(txs: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_fee_quantiles(txs: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """One-pass approximate fee quantiles per day; rank error at most n / accuracy."""
-    q = F.percentile_approx("fee", [0.5, 0.9, 0.99], accuracy)
-    return (
-        priced_rows(txs).groupBy("day")
-        .agg(F.count(F.lit(1)).alias("priced_count"), q.alias("_q"))
-        .select(
-            "day", "priced_count",
-            F.col("_q")[0].cast(WEI).alias("q50_fee_wei"),
-            F.col("_q")[1].cast(WEI).alias("q90_fee_wei"),
-            F.col("_q")[2].cast(WEI).alias("q99_fee_wei"),
-        )
+def approx_daily_fee_quantiles(txs: DataFrame, k: int = 2000) -> DataFrame:
+    """One-pass approximate fee quantiles per day from mergeable KLL sketches.
+
+    A KLL sketch keeps real data items, so each answer is a fee that occurs
+    that day; with ``k = 2000`` the rank error is about 0.2% of the day's
+    count. Fees are sketched as 64-bit integers (fees above 2^63 - 1 wei,
+    over 9 ether, are counted at that ceiling).
+    """
+    as_long = F.coalesce(F.col("fee").try_cast("bigint"), F.lit(2**63 - 1).cast("bigint"))
+    sketches = priced_rows(txs).groupBy("day").agg(
+        F.count(F.lit(1)).alias("priced_count"), F.kll_sketch_agg_bigint(as_long, k).alias("_sketch")
+    )
+    return sketches.select(
+        "day", "priced_count",
+        *[
+            F.kll_sketch_get_quantile_bigint("_sketch", F.lit(q)).cast(WEI).alias(name)
+            for name, q in (("q50_fee_wei", 0.5), ("q90_fee_wei", 0.9), ("q99_fee_wei", 0.99))
+        ],
     )
 
 
