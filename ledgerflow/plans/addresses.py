@@ -98,7 +98,7 @@ def new_addresses_daily(txs: DataFrame) -> DataFrame:
 
 def address_pair_flows(txs: DataFrame, min_tx: int = 5) -> DataFrame:
     """Successful transfers between sender and recipient pairs with at least ``min_tx`` of them."""
-    rows = unique_transactions(txs).where((F.col("receipt_status") == 1) & F.col("to_address").isNotNull())
+    rows = unique_transactions(txs.where((F.col("receipt_status") == 1) & F.col("to_address").isNotNull()))
     return (
         rows.groupBy(addr("from_address").alias("from_address"), addr("to_address").alias("to_address"))
         .agg(
@@ -215,7 +215,7 @@ def top_fee_payers(txs: DataFrame, k: int = 100) -> DataFrame:
 
 def top_receivers_by_count(txs: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` most-called recipients by transaction count, with distinct senders and fees."""
-    rows = unique_transactions(txs).where(F.col("to_address").isNotNull()).select(
+    rows = unique_transactions(txs.where(F.col("to_address").isNotNull())).select(
         addr("to_address").alias("to_address"), addr("from_address").alias("sender"), fee_wei().alias("fee")
     )
     # Count distinct senders in two map-side-combined steps: (recipient, sender), then recipient.
@@ -235,7 +235,7 @@ def top_receivers_by_count(txs: DataFrame, k: int = 100) -> DataFrame:
 
 def address_daily_net_flow(txs: DataFrame) -> DataFrame:
     """Per address and UTC day: ether received minus sent by successful transactions, and its running total."""
-    ok = unique_transactions(txs).where(F.col("receipt_status") == 1).select(
+    ok = unique_transactions(txs.where(F.col("receipt_status") == 1)).select(
         "from_address", "to_address", utc_day("block_timestamp").alias("day"),
         F.coalesce(F.col("value"), F.lit(0)).cast(WEI).alias("value"),
     )

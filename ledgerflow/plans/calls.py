@@ -11,7 +11,7 @@ from ledgerflow.plans.common import unique_transactions
 
 def method_selector_usage(txs: DataFrame) -> DataFrame:
     """Calls, distinct callers and targets, failures and gas per function selector."""
-    rows = unique_transactions(txs).where(F.col("to_address").isNotNull() & (F.length("input") >= 10)).select(
+    rows = unique_transactions(txs.where(F.col("to_address").isNotNull() & (F.length("input") >= 10))).select(
         F.lower(F.substring("input", 1, 10)).alias("selector"),
         addr("from_address").alias("caller"), addr("to_address").alias("target"),
         "receipt_status", "receipt_gas_used",
@@ -31,7 +31,7 @@ def method_selector_usage(txs: DataFrame) -> DataFrame:
 
 def contract_creations(txs: DataFrame) -> DataFrame:
     """Every contract-creating transaction (no recipient) with its creator and code size."""
-    return unique_transactions(txs).where(F.col("to_address").isNull()).select(
+    return unique_transactions(txs.where(F.col("to_address").isNull())).select(
         F.col("hash").alias("tx_hash"), "block_hash", "block_number", "block_timestamp",
         addr("from_address").alias("creator"), addr("receipt_contract_address").alias("contract_address"),
         F.floor((F.length("input") - 2) / 2).cast("bigint").alias("code_bytes"),
@@ -41,9 +41,9 @@ def contract_creations(txs: DataFrame) -> DataFrame:
 
 def contract_failure_leaders(txs: DataFrame, min_calls: int = 100, k: int = 50) -> DataFrame:
     """Contracts with the highest failure rates among those called at least ``min_calls`` times."""
-    rows = unique_transactions(txs).where(
+    rows = unique_transactions(txs.where(
         F.col("to_address").isNotNull() & F.col("receipt_status").isNotNull() & (F.length("input") > 2)
-    )
+    ))
     per = (
         rows.groupBy(addr("to_address").alias("to_address"))
         .agg(F.count(F.lit(1)).alias("calls"), count_if(F.col("receipt_status") == 0).alias("failed"))
@@ -59,7 +59,7 @@ def contract_failure_leaders(txs: DataFrame, min_calls: int = 100, k: int = 50)
 
 def whale_transfers(txs: DataFrame, threshold_wei: int = 1000 * WEI_PER_ETHER) -> DataFrame:
     """Every transaction moving at least ``threshold_wei``."""
-    return unique_transactions(txs).where(F.col("value") >= F.lit(str(int(threshold_wei))).cast("decimal(38,0)")).select(
+    return unique_transactions(txs.where(F.col("value") >= F.lit(str(int(threshold_wei))).cast("decimal(38,0)"))).select(
         F.col("hash").alias("tx_hash"), "block_hash", "block_timestamp",
         addr("from_address").alias("from_address"), addr("to_address").alias("to_address"),
         F.col("value").alias("value_wei"), wei_to_ether("value").alias("value_ether"),
@@ -70,7 +70,7 @@ def whale_transfers(txs: DataFrame, threshold_wei: int = 1000 * WEI_PER_ETHER) -
 def daily_top_gas_consumers(txs: DataFrame, k: int = 10) -> DataFrame:
     """Per UTC day, the ``k`` recipients whose transactions used the most gas, with their share."""
     per = (
-        unique_transactions(txs).where(F.col("to_address").isNotNull())
+        unique_transactions(txs.where(F.col("to_address").isNotNull()))
         .groupBy(utc_day("block_timestamp").alias("day"), addr("to_address").alias("to_address"))
         .agg(F.sum("receipt_gas_used").cast("bigint").alias("gas_used"))
     )

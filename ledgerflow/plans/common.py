@@ -9,7 +9,12 @@ from ledgerflow.functions.columns import addr
 
 
 def unique_transactions(txs: DataFrame) -> DataFrame:
-    """One row per (hash, block_hash): such rows are copies, so any one is kept."""
+    """One row per (hash, block_hash): such rows are copies, so any one is kept.
+
+    Because copies agree in every column, a row filter gives the same answer
+    before or after this step; plans filter first so the predicate reaches
+    the Parquet scan and fewer rows are shuffled.
+    """
     return txs.dropDuplicates(["hash", "block_hash"])
 
 

@@ -79,13 +79,10 @@ def narrow_profile_avg_ether_cost(txs: DataFrame) -> DataFrame:
 
 def priced_rows(txs: DataFrame) -> DataFrame:
     """(tx_hash, block_hash, day, fee) for transactions with a fee."""
-    return (
-        unique_transactions(txs)
-        .select(
-            F.col("hash").alias("tx_hash"), "block_hash",
-            utc_day("block_timestamp").alias("day"), fee_wei().alias("fee"),
-        )
-        .where(F.col("fee").isNotNull())
+    priced = txs.where(F.col("receipt_gas_used").isNotNull() & F.col("gas_price").isNotNull())
+    return unique_transactions(priced).select(
+        F.col("hash").alias("tx_hash"), "block_hash",
+        utc_day("block_timestamp").alias("day"), fee_wei().alias("fee"),
     )
 
 
@@ -178,7 +175,7 @@ def gas_price_histogram(txs: DataFrame, cap_gwei: int = 500) -> DataFrame:
     """Transactions and gas per UTC day and one-gwei gas-price bucket (top bucket open-ended)."""
     bucket = F.least(F.floor(F.col("gas_price") / F.lit(WEI_PER_GWEI)), F.lit(cap_gwei)).cast("bigint")
     return (
-        unique_transactions(txs).where(F.col("gas_price").isNotNull())
+        unique_transactions(txs.where(F.col("gas_price").isNotNull()))
         .groupBy(utc_day("block_timestamp").alias("day"), bucket.alias("bucket_gwei"))
         .agg(
             F.count(F.lit(1)).alias("tx_count"),
