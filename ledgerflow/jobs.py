@@ -406,3 +406,11 @@ def stream_block_tx_join(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_heavy_receivers(spark: SparkSession, root: str) -> DataFrame:
     return addresses.approx_heavy_receivers(_txs(spark, root))
+
+
+def daily_miner_concentration(spark: SparkSession, root: str) -> DataFrame:
+    return blocks.daily_miner_concentration(_blocks(spark, root))
+
+
+def hourly_gas_market(spark: SparkSession, root: str) -> DataFrame:
+    return blocks.hourly_gas_market(_txs(spark, root), _blocks(spark, root))

@@ -241,3 +241,52 @@ def history_miner_totals(blocks: DataFrame, txs: DataFrame) -> DataFrame:
             wei_sum_or_zero("f").alias("total_fee_wei"),
         )
     )
+
+
+def daily_miner_concentration(blocks: DataFrame) -> DataFrame:
+    """How concentrated block production is per UTC day.
+
+    hhi is the Herfindahl index of miners' block shares (1 = one miner), and
+    nakamoto the fewest miners that together produced more than half the
+    day's blocks (largest first).
+    """
+    per = (
+        blocks_by_lower_hash(blocks).where(F.col("miner").isNotNull())
+        .groupBy(utc_day("timestamp").alias("day"), addr("miner").alias("miner"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    # One row per (day, miner): the day window holds miners, not blocks.
+    day = Window.partitionBy("day")
+    ranked = day.orderBy(F.col("n").desc(), F.col("miner").asc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    shares = per.select(
+        "day", "miner", "n",
+        F.sum("n").over(day).alias("total"),
+        F.sum("n").over(ranked).alias("cum"),
+    )
+    return shares.groupBy("day").agg(
+        F.max("total").alias("block_count"),
+        F.count(F.lit(1)).alias("miner_count"),
+        (F.max("n") / F.max("total")).alias("top_miner_share"),
+        F.sum((F.col("n") / F.col("total")) * (F.col("n") / F.col("total"))).alias("hhi"),
+        (count_if(F.col("cum") * 2 <= F.col("total")) + 1).alias("nakamoto"),
+    )
+
+
+def hourly_gas_market(txs: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Per UTC hour of block time: block fullness, base fee, and the tips paid on top of it."""
+    b = blocks_by_lower_hash(blocks)
+    hour = F.date_trunc("hour", "timestamp")
+    block_side = block_aggregates(b, "hour", hour).select(
+        "hour", "block_count", "gas_utilization", "avg_base_fee_gwei"
+    )
+    joined = with_block(unique_transactions(txs), blocks).where(
+        F.col("gas_price").isNotNull() & F.col("b_base_fee_per_gas").isNotNull()
+    )
+    tx_side = joined.groupBy(F.date_trunc("hour", "b_timestamp").alias("hour")).agg(
+        F.count(F.lit(1)).alias("priced_tx_count"),
+        F.avg((F.col("gas_price") - F.col("b_base_fee_per_gas")) / F.lit(WEI_PER_GWEI)).alias("avg_tip_gwei"),
+    )
+    return block_side.join(tx_side, on="hour", how="left").select(
+        "hour", "block_count", "gas_utilization", "avg_base_fee_gwei",
+        F.coalesce("priced_tx_count", F.lit(0)).cast("bigint").alias("priced_tx_count"), "avg_tip_gwei",
+    )

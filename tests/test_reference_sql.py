@@ -18,7 +18,7 @@ def duck(folder: str):
     return con
 
 
-@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder_name", ["sf0.01", "sf0.1", "odd"])
 @pytest.mark.parametrize("name", reference_sql.available())
 def test_matches_reference_sql(spark, data_dir, folder_name, name):
     folder = f"{data_dir}/{folder_name}"
