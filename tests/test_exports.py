@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow import jobs, schemas
 from ledgerflow.plans import exports
-from ledgerflow.sources.csv_export import parse_lines
+from ledgerflow.sources.csv_export import parse_lines, read_csv
 
 HEADER = ",".join(schemas.TRANSACTION_COLUMNS)
 GOOD = "0xab,7,1,0xF,0xT,5,21000,9,0x,21000,21000,,,1,2023-03-01 02:05:00 UTC,16000000,0xbh"
@@ -75,3 +75,13 @@ def test_bulk_publish_one_message_per_line(spark, sf001):
 def test_typed_reconciliation_accepts_matching_rows(spark, sf001):
     out = jobs.csv_typed_reconciliation(spark, sf001)
     assert set(r.mismatch for r in out.collect()) <= {"missing"} | set(schemas.TRANSACTION_COLUMNS)
+
+
+def test_narrow_profile_loses_large_integers(spark, tmp_path):
+    # A made-up headerless export file with a 50-gwei gas price and a value above 2^53.
+    path = tmp_path / "tx.csv"
+    path.write_text("0xab,7,1,0xF,0xT,1000000000000000001,21000,50000000000,0x,21000,21000,,,1,2023-03-01 02:05:00 UTC,16000000,0xbh\n")
+    wide = read_csv(spark, str(path), "transactions").first()
+    narrow = read_csv(spark, str(path), "transactions", profile="narrow").first()
+    assert wide.gas_price == 50_000_000_000 and int(wide.value) == 10**18 + 1
+    assert narrow.gas_price is None and narrow.value == 1e18

@@ -1,5 +1,6 @@
 """Streaming jobs end equal to the batch computation over the same messages."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import diff
@@ -112,3 +113,14 @@ def test_paced_replay_respects_the_cap(spark, data_dir):
     assert out.count() == non_blank
     steps = out.groupBy("topic", "step").count().collect()
     assert all(1 <= r["count"] <= 50 for r in steps)
+
+
+def test_failure_of_one_ingest_stops_both(spark, sf001, tmp_path):
+    base = scratch_path(spark, "both_fail")
+    blocker = tmp_path / "not_a_folder"
+    blocker.write_text("a plain file where the blocks table should be")
+    tx, bl = ServingTable(path=f"{base}/tx"), ServingTable(path=str(blocker))
+    source = TopicSource(path=tables.table_path(sf001, "topic_messages"))
+    with pytest.raises(Exception):
+        ingest.ingest_both(spark, source, tx, bl, f"{base}/ckpt")
+    assert not [q for q in spark.streams.active]
