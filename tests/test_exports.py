@@ -1,5 +1,8 @@
 """CSV export parsing, validation, copies, loading and publishing."""
 
+import datetime as dt
+import decimal
+
 from pyspark.sql import functions as F
 
 from ledgerflow import jobs, schemas
@@ -85,3 +88,45 @@ def test_narrow_profile_loses_large_integers(spark, tmp_path):
     narrow = read_csv(spark, str(path), "transactions", profile="narrow").first()
     assert wide.gas_price == 50_000_000_000 and int(wide.value) == 10**18 + 1
     assert narrow.gas_price is None and narrow.value == 1e18
+
+
+def test_typed_reconciliation_matches_python(spark, sf01):
+    reasons = {(r.file, r.line_no) for r in exports.csv_export_validation(jobs.tables.export_lines(spark, sf01)).collect()}
+    types = dict(schemas.TRANSACTION_FIELDS)
+    csv_rows = {}
+    for r in jobs.tables.export_lines(spark, sf01).collect():
+        if not r.file.startswith("transactions/") or (r.file, r.line_no) in reasons:
+            continue
+        parts = r.line[:-1].split(",") if r.line.endswith("\r") else r.line.split(",")
+        row = {}
+        for name, text in zip(schemas.TRANSACTION_COLUMNS, parts):
+            if text == "":
+                row[name] = None
+            elif types[name] == "timestamp":
+                row[name] = dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S UTC")
+            elif types[name] == "string":
+                row[name] = text
+            elif types[name] == "decimal(38,0)":
+                row[name] = decimal.Decimal(text)
+            else:
+                row[name] = int(text)
+        csv_rows.setdefault((row["hash"], row["block_hash"]), row)
+    typed = {}
+    for r in jobs.tables.transactions(spark, sf01).collect():
+        typed.setdefault((r.hash, r.block_hash), r.asDict())
+    expected = {}
+    for key, row in csv_rows.items():
+        if key not in typed:
+            expected[key] = "missing"
+            continue
+        for c in schemas.TRANSACTION_COLUMNS:
+            if c in ("hash", "block_hash"):
+                continue
+            a, b = row[c], typed[key][c]
+            if c in schemas.TRANSACTION_ADDRESS_COLUMNS and a is not None and b is not None:
+                a, b = a.lower(), b.lower()
+            if a != b:
+                expected[key] = c
+                break
+    got = {(r.hash, r.block_hash): r.mismatch for r in jobs.csv_typed_reconciliation(spark, sf01).collect()}
+    assert got == expected
