@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
-from ledgerflow.operators import chain
 from ledgerflow.plans import addresses, blocks, calls, costs, dashboard, exports, graphs, integrity, models, topics
 from ledgerflow.session import scratch_path
 from ledgerflow.sinks.serving import ServingTable

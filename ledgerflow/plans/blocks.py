@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import (
-    WEI,
     WEI_PER_GWEI,
     addr,
     count_if,

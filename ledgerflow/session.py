@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -66,11 +65,6 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/ledgerflow/{name}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a path can be used by local file APIs."""
-    return path[5:] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on the file system that Spark uses for it."""
     jvm = spark.sparkContext._jvm
@@ -84,7 +78,3 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
-
-
-def env_or(name: str, default: str) -> str:
-    return os.environ.get(name, default)
