@@ -15,9 +15,10 @@ from ledgerflow import schemas
 from ledgerflow.plans import addresses, blocks, calls, costs, dashboard, exports, graphs, integrity, models, topics
 from ledgerflow.session import scratch_path
 from ledgerflow.sinks.serving import ServingTable
-from ledgerflow.sinks.topics import TopicSink, publish, read_published
-from ledgerflow.sources import tables
-from ledgerflow.sources.topics import TopicSource, read_batch
+from ledgerflow.functions import codec
+from ledgerflow.sinks.topics import TopicSink, publish, read_published, require_keys
+from ledgerflow.sources import csv_export, tables
+from ledgerflow.sources.topics import TopicSource, read_batch, read_stream
 from ledgerflow.streaming import ingest as ingest_jobs
 from ledgerflow.streaming import live, replay
 from ledgerflow.streaming.runner import drain
@@ -413,3 +414,157 @@ def daily_miner_concentration(spark: SparkSession, root: str) -> DataFrame:
 
 def hourly_gas_market(spark: SparkSession, root: str) -> DataFrame:
     return blocks.hourly_gas_market(_txs(spark, root), _blocks(spark, root))
+
+
+# Building blocks of the ingest pipeline, each runnable on its own.
+def _transaction_files(lines: DataFrame) -> DataFrame:
+    return lines.where(F.col("file").startswith("transactions/"))
+
+
+def csv_scan_file(spark: SparkSession, root: str, file: str | None = None) -> DataFrame:
+    """Typed rows of one headerless transactions export file (default: the first by name)."""
+    lines = _lines(spark, root)
+    if file is None:
+        file = _transaction_files(lines).agg(F.min("file")).first()[0]
+    return csv_export.parse_lines(lines.where(F.col("file") == file), "transactions")
+
+
+def csv_scan_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Typed rows of every transactions export file."""
+    return csv_export.parse_lines(_lines(spark, root), "transactions")
+
+
+def csv_scan_blocks(spark: SparkSession, root: str) -> DataFrame:
+    """Typed rows of every blocks export file."""
+    return csv_export.parse_lines(_lines(spark, root), "blocks")
+
+
+def encode_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Every transaction row as a (key, value) message."""
+    return codec.encode(_txs(spark, root), "transactions")
+
+
+def encode_blocks(spark: SparkSession, root: str) -> DataFrame:
+    """Every block row as a (key, value) message."""
+    return codec.encode(_blocks(spark, root), "blocks")
+
+
+def payload_text(spark: SparkSession, root: str) -> DataFrame:
+    """Each message's payload as UTF-8 text (key, partition, offset and broker time dropped)."""
+    return _all_messages(spark, root).select(codec.payload_text("value").alias("value"))
+
+
+def decode_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Transaction messages parsed into one struct column ``transaction``."""
+    msgs = _all_messages(spark, root).where(F.col("topic") == "transactions")
+    return msgs.select(codec.decode_struct(codec.payload_text("value"), "transactions").alias("transaction"))
+
+
+def decode_blocks(spark: SparkSession, root: str) -> DataFrame:
+    """Block messages parsed into one struct column ``block``."""
+    msgs = _all_messages(spark, root).where(F.col("topic") == "blocks")
+    return msgs.select(codec.decode_struct(codec.payload_text("value"), "blocks").alias("block"))
+
+
+def decode_malformed(spark: SparkSession, root: str) -> DataFrame:
+    """Messages whose payload is NULL or not a JSON object, with the topic, position and payload text."""
+    text = codec.payload_text("value")
+    return _all_messages(spark, root).where(F.col("value").isNull() | ~codec.is_json_object(text)).select(
+        "topic", "partition", "offset", text.alias("payload")
+    )
+
+
+def flatten_struct(spark: SparkSession, root: str) -> DataFrame:
+    """Decoded transaction structs flattened to the 17 columns in schema order."""
+    return decode_transactions(spark, root).select("transaction.*")
+
+
+def publish_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Publish every transaction row to the transactions topic in one batch write."""
+    sink = TopicSink(path=scratch_path(spark, "topics"))
+    publish(encode_transactions(spark, root), sink, topic="transactions")
+    return read_published(spark, sink).select("topic", "key", "value")
+
+
+def publish_keyed(spark: SparkSession, root: str) -> DataFrame:
+    """Publish transactions keyed by hash with acknowledgement from all replicas; a NULL key fails first."""
+    msgs = encode_transactions(spark, root)
+    require_keys(msgs)
+    sink = TopicSink(path=scratch_path(spark, "topics"), acks="all")
+    publish(msgs, sink, topic="transactions")
+    return read_published(spark, sink).select("topic", "key", "value")
+
+
+def publish_two_topics(spark: SparkSession, root: str) -> DataFrame:
+    """Publish both tables in one write: each row carries its own topic."""
+    both = encode_transactions(spark, root).withColumn("topic", F.lit("transactions")).unionByName(
+        encode_blocks(spark, root).withColumn("topic", F.lit("blocks"))
+    )
+    require_keys(both)
+    sink = TopicSink(path=scratch_path(spark, "topics"))
+    publish(both, sink)
+    return read_published(spark, sink).select("topic", "key", "value")
+
+
+def jdbc_append_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Append decoded transaction messages to the transactions serving table."""
+    sink = ServingTable(path=scratch_path(spark, "transactions_serving"))
+    sink.append(flatten_struct(spark, root))
+    return sink.rows(spark).select(*schemas.TRANSACTION_COLUMNS)
+
+
+def jdbc_append_blocks(spark: SparkSession, root: str) -> DataFrame:
+    """Append decoded block messages to the blocks serving table."""
+    sink = ServingTable(path=scratch_path(spark, "blocks_serving"))
+    sink.append(decode_blocks(spark, root).select("block.*"))
+    return sink.rows(spark).select(*schemas.BLOCK_COLUMNS)
+
+
+def stream_source_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Every record of the transactions topic, as the stream source delivers it from the earliest offset."""
+    return _stream_records(spark, root, "transactions")
+
+
+def stream_source_blocks(spark: SparkSession, root: str) -> DataFrame:
+    """Every record of the blocks topic, as the stream source delivers it from the earliest offset."""
+    return _stream_records(spark, root, "blocks")
+
+
+def _stream_records(spark: SparkSession, root: str, topic: str) -> DataFrame:
+    table, ckpt = _stream_paths(spark, f"records_{topic}")
+    sink = ServingTable(path=table)
+    query = (
+        read_stream(spark, _topic_source(root), topic).writeStream
+        .foreachBatch(lambda df, batch_id: sink.write_batch(df, batch_id))
+        .option("checkpointLocation", ckpt)
+        .start()
+    )
+    drain([query])
+    return sink.rows(spark).select(*schemas.MESSAGE_SCHEMA.fieldNames())
+
+
+def stream_trigger(spark: SparkSession, root: str) -> DataFrame:
+    """Decoded transactions appended by a stateless stream on a 2-second processing-time trigger."""
+    table, ckpt = _stream_paths(spark, "trigger")
+    sink = ServingTable(path=table)
+    rows = ingest_jobs.decoded_stream(spark, _topic_source(root), "transactions")
+    query = (
+        rows.writeStream.format("parquet").option("path", table).option("checkpointLocation", ckpt)
+        .trigger(processingTime="2 seconds").outputMode("append").start()
+    )
+    drain([query])
+    return sink.read(spark).select(*schemas.TRANSACTION_COLUMNS)
+
+
+def stream_to_jdbc(spark: SparkSession, root: str) -> DataFrame:
+    """Each micro-batch of decoded transactions handed to the serving-table writer."""
+    return stream_ingest_transactions(spark, root)
+
+
+def stream_two_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Both topics ingested by two concurrent queries; rows landed per table."""
+    base = scratch_path(spark, "two_tables")
+    tx, bl = ServingTable(path=f"{base}/transactions"), ServingTable(path=f"{base}/blocks")
+    ingest_jobs.ingest_both(spark, _topic_source(root), tx, bl, f"{base}/checkpoints")
+    counts = [("transactions", tx.rows(spark).count()), ("blocks", bl.rows(spark).count())]
+    return spark.createDataFrame(counts, "table_name string, rows bigint")
