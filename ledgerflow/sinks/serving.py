@@ -58,10 +58,13 @@ class ServingTable:
             .partitionBy("batch_id").parquet(self.path)
         )
 
+    def jdbc_read_properties(self) -> dict[str, str]:
+        """Read settings: filters stay in Spark, so every database sees the same plain scans."""
+        return {"pushDownPredicate": "false", **self.properties}
+
     def read(self, spark: SparkSession, schema=None) -> DataFrame:
         if self.is_jdbc:
-            props = {"pushDownPredicate": "false", **self.properties}
-            return spark.read.jdbc(self.jdbc_url, self.table, properties=props)
+            return spark.read.jdbc(self.jdbc_url, self.table, properties=self.jdbc_read_properties())
         from ledgerflow import session
 
         if schema is not None and not session.path_exists(spark, self.path):

@@ -40,18 +40,26 @@ def _file_location(spark: SparkSession, path: str) -> tuple[str, dict[str, str]]
     return path + "*", {"basePath": parent}
 
 
+def kafka_options(
+    source: TopicSource, topic: str | None, batch: bool, max_per_trigger: int | None = None
+) -> dict[str, str]:
+    """Reader options for Spark's Kafka source: earliest offsets, one topic (or all)."""
+    opts = {"kafka.bootstrap.servers": source.servers or "", "startingOffsets": "earliest"}
+    if batch:
+        opts["endingOffsets"] = "latest"
+    if topic:
+        opts["subscribe"] = topic
+    else:
+        opts["subscribePattern"] = ".*"
+    if max_per_trigger and not batch:
+        opts["maxOffsetsPerTrigger"] = str(max_per_trigger)
+    return {**opts, **source.options}
+
+
 def read_batch(spark: SparkSession, source: TopicSource, topic: str | None = None) -> DataFrame:
     """Every retained record of ``topic`` (all topics when None), earliest to latest offset."""
     if source.is_kafka:
-        reader = (
-            spark.read.format("kafka")
-            .option("kafka.bootstrap.servers", source.servers)
-            .option("startingOffsets", "earliest")
-            .option("endingOffsets", "latest")
-            .options(**source.options)
-        )
-        reader = reader.option("subscribe", topic) if topic else reader.option("subscribePattern", ".*")
-        return reader.load()
+        return spark.read.format("kafka").options(**kafka_options(source, topic, batch=True)).load()
     df = spark.read.schema(schemas.MESSAGE_SCHEMA).options(**source.options).parquet(source.path)
     return df.where(F.col("topic") == topic) if topic else df
 
@@ -68,16 +76,8 @@ def read_stream(
     the Parquet stand-in.
     """
     if source.is_kafka:
-        reader = (
-            spark.readStream.format("kafka")
-            .option("kafka.bootstrap.servers", source.servers)
-            .option("subscribe", topic)
-            .option("startingOffsets", "earliest")
-            .options(**source.options)
-        )
-        if max_per_trigger:
-            reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
-        return reader.load()
+        opts = kafka_options(source, topic, batch=False, max_per_trigger=max_per_trigger)
+        return spark.readStream.format("kafka").options(**opts).load()
     location, extra = _file_location(spark, source.path)
     reader = spark.readStream.schema(schemas.MESSAGE_SCHEMA).options(**extra).options(**source.options)
     if max_per_trigger:
