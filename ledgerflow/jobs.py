@@ -568,3 +568,11 @@ def stream_two_tables(spark: SparkSession, root: str) -> DataFrame:
     ingest_jobs.ingest_both(spark, _topic_source(root), tx, bl, f"{base}/checkpoints")
     counts = [("transactions", tx.rows(spark).count()), ("blocks", bl.rows(spark).count())]
     return spark.createDataFrame(counts, "table_name string, rows bigint")
+
+
+def block_fullness_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return blocks.block_fullness_histogram(_blocks(spark, root))
+
+
+def nonce_replacements(spark: SparkSession, root: str) -> DataFrame:
+    return addresses.nonce_replacements(_txs(spark, root))

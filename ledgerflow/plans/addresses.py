@@ -258,3 +258,24 @@ def approx_heavy_receivers(txs: DataFrame, support: float = 0.01, epsilon: float
     rows = txs.where(F.col("to_address").isNotNull()).select(addr("to_address").alias("to_address"))
     found = frequent_items(rows, "to_address", support, epsilon)
     return found.select(F.col("item").alias("to_address"), F.col("est").cast("bigint").alias("est_count"))
+
+
+def nonce_replacements(txs: DataFrame) -> DataFrame:
+    """(sender, nonce) pairs used by more than one distinct transaction hash.
+
+    A sender can replace a pending transaction (speed-up or cancel) by sending
+    another with the same nonce; both may appear in exports across reorgs.
+    """
+    rows = txs.select(
+        addr("from_address").alias("from_address"), "nonce", addr("hash").alias("hash"), "gas_price"
+    ).distinct()
+    # A (sender, nonce) group holds the few hashes competing for one slot, so the set is small.
+    grouped = rows.groupBy("from_address", "nonce").agg(
+        F.sort_array(F.collect_set("hash")).alias("hashes"),
+        F.min("gas_price").alias("min_gas_price"),
+        F.max("gas_price").alias("max_gas_price"),
+    )
+    return grouped.where(F.size("hashes") >= 2).select(
+        "from_address", "nonce", F.size("hashes").cast("bigint").alias("hash_count"), "hashes",
+        "min_gas_price", "max_gas_price",
+    )

@@ -289,3 +289,15 @@ def hourly_gas_market(txs: DataFrame, blocks: DataFrame) -> DataFrame:
         "hour", "block_count", "gas_utilization", "avg_base_fee_gwei",
         F.coalesce("priced_tx_count", F.lit(0)).cast("bigint").alias("priced_tx_count"), "avg_tip_gwei",
     )
+
+
+def block_fullness_histogram(blocks: DataFrame, width_pct: int = 5) -> DataFrame:
+    """Blocks per UTC day and fullness bucket (gas_used / gas_limit in ``width_pct`` steps)."""
+    b = unique_blocks(blocks).where(
+        F.col("gas_used").isNotNull() & F.col("gas_limit").isNotNull() & (F.col("gas_limit") > 0)
+    )
+    bucket = F.least(F.floor(F.col("gas_used") * 100 / F.col("gas_limit") / width_pct) * width_pct, F.lit(100))
+    return b.groupBy(utc_day("timestamp").alias("day"), bucket.cast("bigint").alias("fullness_pct")).agg(
+        F.count(F.lit(1)).alias("block_count"),
+        F.sum("transaction_count").cast("bigint").alias("tx_count"),
+    )
