@@ -124,3 +124,40 @@ def test_failure_of_one_ingest_stops_both(spark, sf001, tmp_path):
     with pytest.raises(Exception):
         ingest.ingest_both(spark, source, tx, bl, f"{base}/ckpt")
     assert not [q for q in spark.streams.active]
+
+
+def test_stream_dedup_keeps_earliest_message(spark, sf001):
+    best = {}
+    for r in decoded(spark, sf001, "transactions").collect():
+        if r.hash is None:
+            continue
+        order = (r.msg_timestamp, r.msg_partition, r.msg_offset)
+        h = r.hash.lower()
+        if h not in best or order < best[h][0]:
+            best[h] = (order, (h, r.block_hash, r.block_number, r.block_timestamp, r.msg_partition, r.msg_offset))
+    got = rows(jobs.stream_dedup_by_hash(spark, sf001))
+    assert not diff(got, [v for _, v in best.values()])
+
+
+def test_stream_join_rows_match_python(spark, sf001):
+    txs, blocks = {}, {}
+    for r in decoded(spark, sf001, "transactions").collect():
+        if r.hash is None or r.block_hash is None:
+            continue
+        key, order = (r.hash.lower(), r.block_hash.lower()), (r.msg_timestamp, r.msg_partition, r.msg_offset)
+        if key not in txs or order < txs[key][0]:
+            txs[key] = (order, r)
+    for r in decoded(spark, sf001, "blocks").collect():
+        if r.hash is None:
+            continue
+        order = (r.msg_timestamp, r.msg_partition, r.msg_offset)
+        if r.hash.lower() not in blocks or order < blocks[r.hash.lower()][0]:
+            blocks[r.hash.lower()] = (order, r)
+    expected = []
+    for (h, bh), (_, t) in txs.items():
+        if bh in blocks:
+            b = blocks[bh][1]
+            parts = (t.gas_price, b.base_fee_per_gas, t.receipt_gas_used)
+            tip = None if None in parts else (t.gas_price - b.base_fee_per_gas) * t.receipt_gas_used
+            expected.append((h, bh, b.number, b.miner.lower() if b.miner else None, b.base_fee_per_gas, tip))
+    assert not diff(rows(jobs.stream_block_tx_join(spark, sf001)), expected)
