@@ -8,11 +8,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on. Times are UTC instants, so the session clock is UTC.
+# Adaptive execution sizes shuffle partitions from runtime statistics (coalescing
+# small ones towards the advisory size) and splits skewed join partitions.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
