@@ -163,19 +163,48 @@ def sender_nonce_gaps(txs: DataFrame) -> DataFrame:
 def sender_sessions(txs: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Split each sender's activity into sessions separated by more than ``gap_minutes`` idle.
 
-    Rows are first collapsed to distinct (sender, timestamp) points, so even the
-    busiest sender has at most one point per block for the ordered window.
+    Rows collapse to distinct (sender, timestamp) points and are ordered only
+    within (sender, UTC day), so even a sender active in every block gives
+    each task at most a day of points. A small per-(sender, day) table then
+    links each day's first point to the previous active day's last point and
+    numbers the sessions across days.
     """
+    gap = gap_minutes * 60
     points = (
         unique_transactions(txs)
         .groupBy(addr("from_address").alias("from_address"), "block_timestamp")
         .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("day", utc_day("block_timestamp"))
     )
-    by_time = Window.partitionBy("from_address").orderBy("block_timestamp")
-    gap = F.col("block_timestamp").cast("long") - F.lag("block_timestamp").over(by_time).cast("long")
-    starts = points.withColumn("_new", F.when(gap.isNull() | (gap > gap_minutes * 60), 1).otherwise(0))
-    numbered = starts.withColumn(
-        "session_no", F.sum("_new").over(by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int")
+    in_day = Window.partitionBy("from_address", "day").orderBy("block_timestamp")
+    flagged = points.withColumn(
+        "_gap", F.col("block_timestamp").cast("long") - F.lag("block_timestamp").over(in_day).cast("long")
+    )
+    days = flagged.groupBy("from_address", "day").agg(
+        F.min("block_timestamp").alias("_first"),
+        F.max("block_timestamp").alias("_last"),
+        F.sum(F.when(F.col("_gap") > gap, 1).otherwise(0)).alias("_inner_starts"),
+    )
+    # One row per (sender, active day): these windows hold days, not transactions.
+    by_day = Window.partitionBy("from_address").orderBy("day")
+    prev_last = F.lag("_last").over(by_day)
+    days = days.withColumn(
+        "_first_new",
+        F.when(prev_last.isNull() | (F.col("_first").cast("long") - prev_last.cast("long") > gap), 1).otherwise(0),
+    ).withColumn("_starts", F.col("_first_new") + F.col("_inner_starts"))
+    days = days.withColumn(
+        "_offset",
+        F.coalesce(F.sum("_starts").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+    ).select("from_address", "day", "_first_new", "_offset")
+    starts = F.when(F.col("_gap").isNull(), F.col("_first_new")).when(F.col("_gap") > gap, 1).otherwise(0)
+    numbered = (
+        flagged.join(days, on=["from_address", "day"])
+        .withColumn("_new", starts)
+        .withColumn(
+            "session_no",
+            (F.col("_offset") + F.sum("_new").over(in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+            .cast("int"),
+        )
     )
     return numbered.groupBy("from_address", "session_no").agg(
         F.min("block_timestamp").alias("session_start"),
