@@ -13,7 +13,7 @@ from ledgerflow.session import scratch_path
 from ledgerflow.sinks.serving import ServingTable
 from ledgerflow.sources import tables
 from ledgerflow.sources.topics import TopicSource
-from ledgerflow.streaming import ingest
+from ledgerflow.streaming import ingest, live
 
 
 def decoded(spark, folder, table):
@@ -161,3 +161,12 @@ def test_stream_join_rows_match_python(spark, sf001):
             tip = None if None in parts else (t.gas_price - b.base_fee_per_gas) * t.receipt_gas_used
             expected.append((h, bh, b.number, b.miner.lower() if b.miner else None, b.base_fee_per_gas, tip))
     assert not diff(rows(jobs.stream_block_tx_join(spark, sf001)), expected)
+
+
+def test_time_bounded_join_with_wide_bound_matches_unbounded(spark, sf001):
+    source = TopicSource(path=tables.table_path(sf001, "topic_messages"))
+    base = scratch_path(spark, "bounded_join")
+    sink = ServingTable(path=f"{base}/table")
+    ingest.drain([live.start_changelog(live.block_tx_join_stream(spark, source, within="30 days"), sink, f"{base}/ckpt", "append")])
+    bounded = live.block_tx_join_view(sink.read(spark))
+    assert not diff(rows(bounded), rows(jobs.stream_block_tx_join(spark, sf001)))
