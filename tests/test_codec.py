@@ -57,18 +57,43 @@ def test_roundtrip_survives_on_real_tables(spark, odd):
 
 
 ints = st.one_of(st.none(), st.integers(min_value=-(2**63), max_value=2**63 - 1))
+ints32 = st.one_of(st.none(), st.integers(min_value=-(2**31), max_value=2**31 - 1))
 texts = st.one_of(st.none(), st.text(max_size=12))
 wei = st.one_of(st.none(), st.integers(min_value=0, max_value=10**38 - 1).map(decimal.Decimal))
+doubles = st.one_of(st.none(), st.floats(allow_nan=False, allow_infinity=False, width=64))
 stamps = st.one_of(
     st.none(),
     st.datetimes(min_value=dt.datetime(1971, 1, 1), max_value=dt.datetime(2100, 1, 1)).map(lambda d: d.replace(microsecond=d.microsecond // 1000 * 1000)),
 )
-GEN = {"string": texts, "bigint": ints, "decimal(38,0)": wei, "timestamp": stamps}
+GEN = {"string": texts, "bigint": ints, "decimal(38,0)": wei, "timestamp": stamps, "int": ints32, "double": doubles}
+
+
+def _roundtrip(spark, rows, table, profile):
+    df = spark.createDataFrame(rows, schemas.schema_for(table, profile))
+    messages = codec.encode(df, table).select(F.col("value").cast("binary").alias("value"))
+    back = codec.decode(messages, table, profile)
+    assert sorted(map(str, back.collect())) == sorted(map(str, df.collect()))
 
 
 @settings(max_examples=10, deadline=None)
-@given(st.lists(st.tuples(*[GEN[t] for _, t in schemas.BLOCK_FIELDS]), min_size=1, max_size=5))
+@given(st.lists(st.tuples(*[GEN[t] for _, t in schemas.block_fields("wide")]), min_size=1, max_size=5))
 def test_roundtrip_property_blocks(spark, rows):
-    df = spark.createDataFrame(rows, schemas.block_schema())
-    back = codec.decode(codec.encode(df, "blocks").select(F.col("value").cast("binary").alias("value")), "blocks")
-    assert sorted(map(str, back.collect())) == sorted(map(str, df.collect()))
+    _roundtrip(spark, rows, "blocks", "wide")
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(*[GEN[t] for _, t in schemas.transaction_fields("wide")]), min_size=1, max_size=5))
+def test_roundtrip_property_transactions(spark, rows):
+    _roundtrip(spark, rows, "transactions", "wide")
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(*[GEN[t] for _, t in schemas.transaction_fields("narrow")]), min_size=1, max_size=5))
+def test_roundtrip_property_transactions_narrow(spark, rows):
+    _roundtrip(spark, rows, "transactions", "narrow")
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(*[GEN[t] for _, t in schemas.block_fields("narrow")]), min_size=1, max_size=5))
+def test_roundtrip_property_blocks_narrow(spark, rows):
+    _roundtrip(spark, rows, "blocks", "narrow")
