@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import chain, graph
@@ -13,13 +14,14 @@ from ledgerflow.operators.ranks import nearest_rank
 from ledgerflow.plans.integrity import double_inexact
 
 
-def test_nearest_rank_matches_sorting(spark):
+@pytest.mark.parametrize("slices", [7, None])
+def test_nearest_rank_matches_sorting(spark, slices):
     rnd = random.Random(3)
     rows = [("a", rnd.randint(0, 50)) for _ in range(997)] + [("b", 7)] * 5 + [("c", None), ("c", 4)]
     rows += [("hot", v) for v in [1] * 400 + list(range(300))]
     df = spark.createDataFrame(rows, "g string, v long")
     probs = {"p50": 0.5, "p90": 0.9, "p99": 0.99, "max": 1.0}
-    got = {r.g: r for r in nearest_rank(df, ["g"], "v", probs, slices=7).collect()}
+    got = {r.g: r for r in nearest_rank(df, ["g"], "v", probs, slices=slices).collect()}
     for g in {r[0] for r in rows}:
         vals = sorted(v for k, v in rows if k == g and v is not None)
         n = len(vals)
