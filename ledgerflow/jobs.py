@@ -367,30 +367,40 @@ def decode_with_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return quarantine.rows(spark).select("partition", "offset", "payload", "reason")
 
 
-def _changelog(spark: SparkSession, name: str, rows: DataFrame, mode: str = "update") -> DataFrame:
+# Day-, hour- and window-keyed stream state stays small at any data volume.
+PERIOD_STATE_PARTITIONS = 8
+
+
+def _changelog(
+    spark: SparkSession, name: str, rows: DataFrame, mode: str = "update", state_partitions: int | None = None
+) -> DataFrame:
     table, ckpt = _stream_paths(spark, name)
     sink = ServingTable(path=table)
-    drain([live.start_changelog(rows, sink, ckpt, output_mode=mode)])
+    drain([live.start_changelog(rows, sink, ckpt, output_mode=mode, state_partitions=state_partitions)])
     return sink.read(spark)
 
 
 def live_avg_ether_cost(spark: SparkSession, root: str) -> DataFrame:
-    log = _changelog(spark, "live_avg_ether_cost", live.daily_cost_stream(spark, _topic_source(root)))
+    log = _changelog(spark, "live_avg_ether_cost", live.daily_cost_stream(spark, _topic_source(root)),
+                     state_partitions=PERIOD_STATE_PARTITIONS)
     return live.daily_cost_view(log)
 
 
 def hourly_tx_count_stream(spark: SparkSession, root: str) -> DataFrame:
-    log = _changelog(spark, "hourly_tx_count", live.hourly_count_stream(spark, _topic_source(root)))
+    log = _changelog(spark, "hourly_tx_count", live.hourly_count_stream(spark, _topic_source(root)),
+                     state_partitions=PERIOD_STATE_PARTITIONS)
     return live.current(log, ["window_start"]).select("window_start", "tx_count", "total_fee_wei", "failed_count")
 
 
 def sliding_fee_stream(spark: SparkSession, root: str) -> DataFrame:
-    log = _changelog(spark, "sliding_fee", live.sliding_fee_stream(spark, _topic_source(root)))
+    log = _changelog(spark, "sliding_fee", live.sliding_fee_stream(spark, _topic_source(root)),
+                     state_partitions=PERIOD_STATE_PARTITIONS)
     return live.sliding_fee_view(log)
 
 
 def watermarked_hourly_fees_stream(spark: SparkSession, root: str) -> DataFrame:
-    log = _changelog(spark, "watermarked_hourly_fees", live.watermarked_hourly_fees(spark, _topic_source(root)), "append")
+    log = _changelog(spark, "watermarked_hourly_fees", live.watermarked_hourly_fees(spark, _topic_source(root)),
+                     "append", state_partitions=PERIOD_STATE_PARTITIONS)
     return log.drop("batch_id")
 
 
