@@ -1,7 +1,7 @@
 """Run one job from the command line and write its result as Parquet.
 
-    spark-submit --master yarn -m ledgerflow daily_avg_ether_cost /data/ledger /data/out/daily_cost
-    python -m ledgerflow daily_avg_ether_cost /data/ledger /tmp/out --master "local[*]"
+    python -m ledgerflow daily_avg_ether_cost /data/ledger /data/out/daily_cost --master "local[*]"
+    spark-submit --py-files ledgerflow.zip ledgerflow/__main__.py daily_avg_ether_cost /data/ledger /data/out/daily_cost
 """
 
 from __future__ import annotations
