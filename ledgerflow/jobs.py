@@ -586,3 +586,7 @@ def block_fullness_histogram(spark: SparkSession, root: str) -> DataFrame:
 
 def nonce_replacements(spark: SparkSession, root: str) -> DataFrame:
     return addresses.nonce_replacements(_txs(spark, root))
+
+
+def daily_gas_price_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    return costs.daily_gas_price_percentiles(_txs(spark, root))

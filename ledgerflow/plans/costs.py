@@ -182,3 +182,15 @@ def gas_price_histogram(txs: DataFrame, cap_gwei: int = 500) -> DataFrame:
             F.coalesce(F.sum("receipt_gas_used"), F.lit(0)).cast("bigint").alias("gas_used"),
         )
     )
+
+
+def daily_gas_price_percentiles(txs: DataFrame) -> DataFrame:
+    """Exact nearest-rank gas price percentiles per UTC day (wei per unit of gas)."""
+    rows = unique_transactions(txs.where(F.col("gas_price").isNotNull())).select(
+        utc_day("block_timestamp").alias("day"), "gas_price"
+    )
+    ranks = nearest_rank(rows, ["day"], "gas_price", {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99})
+    return ranks.select(
+        "day", F.col("n").alias("priced_count"),
+        *[F.col(p).cast("bigint").alias(f"{p}_gas_price") for p in ("p10", "p50", "p90", "p99")],
+    )
