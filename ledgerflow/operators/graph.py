@@ -12,6 +12,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _partitioned_by_source(edges: DataFrame) -> DataFrame:
+    """The edge list hash-partitioned on ``u`` and kept in executor storage.
+
+    Every iteration joins the edges with the vertex state on ``u``; a cached
+    relation keeps its partitioning, so only the (smaller) vertex state is
+    shuffled and the edge list is read in place. Its lineage is one short
+    aggregate, so a lost block is cheap to rebuild.
+    """
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    kept = edges.repartition(parts, "u").persist()
+    kept.count()
+    return kept
+
+
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_iter: int = 200) -> DataFrame:
     """(vertex, component): component is the smallest vertex id in each connected set.
 
@@ -24,7 +38,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
         .where(F.col("u").isNotNull() & F.col("v").isNotNull())
         .distinct()
     )
-    und = und.unionByName(und.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct().checkpoint()
+    und = _partitioned_by_source(und.unionByName(und.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct())
     labels = und.select(F.col("u").alias("vertex")).distinct().withColumn("label", F.col("vertex")).checkpoint()
     for _ in range(max_iter):
         offered = (
@@ -69,7 +83,9 @@ def pagerank(
         .agg(F.sum(weight).cast("double").alias("w"))
     )
     out = e.groupBy("u").agg(F.sum("w").alias("out"))
-    e = e.join(out, on="u").select("u", "v", (F.col("w") / F.col("out")).alias("share")).checkpoint()
+    e = _partitioned_by_source(
+        e.join(out, on="u").select("u", "v", (F.col("w") / F.col("out")).alias("share"))
+    )
     vertices = (
         e.select(F.col("u").alias("vertex")).unionByName(e.select(F.col("v").alias("vertex"))).distinct()
         .join(out.select(F.col("u").alias("vertex"), F.lit(False).alias("dangling")), on="vertex", how="left")
