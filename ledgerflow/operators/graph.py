@@ -47,17 +47,15 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
             .agg(F.min("offer").alias("offer"))
         )
         stepped = labels.join(offered, on="vertex", how="left").select(
-            "vertex", F.least("label", F.coalesce("offer", "label")).alias("label")
+            "vertex", F.col("label").alias("old"), F.least("label", F.coalesce("offer", "label")).alias("label")
         )
-        jumped = stepped.alias("s").join(
+        jumped = stepped.join(
             stepped.select(F.col("vertex").alias("label"), F.col("label").alias("label2")), on="label", how="left"
-        ).select("vertex", F.least("label", F.coalesce("label2", "label")).alias("label"))
+        ).select("vertex", "old", F.least("label", F.coalesce("label2", "label")).alias("label"))
+        # The previous label travels with each row, so convergence is read from the checkpoint alone.
         new_labels = jumped.checkpoint()
-        changed = (
-            new_labels.alias("n").join(labels.alias("o"), on="vertex")
-            .where(F.col("n.label") != F.col("o.label")).limit(1).count()
-        )
-        labels = new_labels
+        changed = new_labels.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = new_labels.select("vertex", "label")
         if changed == 0:
             return labels.select("vertex", F.col("label").alias("component"))
     raise RuntimeError("connected components did not converge")
