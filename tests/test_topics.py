@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow import jobs, schemas
 from ledgerflow.functions import codec
+from ledgerflow.plans import topics
 from ledgerflow.sources import tables
 
 
@@ -192,3 +193,10 @@ def test_quarantine_matches_python(spark, sf001):
             expected[(r.partition, r.offset)] = ",".join(missing)
     got = {(r.partition, r.offset): r.reason for r in jobs.decode_with_quarantine(spark, sf001).collect()}
     assert got == expected
+
+
+def test_reapplying_block_updates_changes_nothing(spark, sf001):
+    updates = topics.decoded(tables.messages(spark, sf001), "blocks", "blocks")
+    once = topics.merge_blocks_by_hash(tables.blocks(spark, sf001), updates)
+    twice = topics.merge_blocks_by_hash(once, updates)
+    assert sorted(map(str, once.collect())) == sorted(map(str, twice.collect()))
