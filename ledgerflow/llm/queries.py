@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import forced_boundaries, packing, repetition, token_counts, token_files, top_k, url_filter
+from ledgerflow.llm import forced_boundaries, near_duplicates, packing, repetition, token_counts, token_files, top_k, url_filter
 from ledgerflow.session import scratch_path
 from ledgerflow.sources.tables import read_table
 
@@ -70,3 +70,8 @@ def page_url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Which pages' URLs the host and path rules allow or block."""
     rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
     return url_filter.judge_urls(read_table(spark, root, "pages"), rules)
+
+
+def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share 85 percent of their three-word shingles."""
+    return near_duplicates.find_near_duplicates(read_table(spark, root, "documents"), shingle=3, threshold=0.85)
