@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import forced_boundaries, near_duplicates, packing, repetition, token_counts, token_files, top_k, url_filter
+from ledgerflow.llm import forced_boundaries, near_duplicates, packing, repeated_phrases, repetition, token_counts, token_files, top_k, url_filter
 from ledgerflow.session import scratch_path
 from ledgerflow.sources.tables import read_table
 
@@ -75,3 +75,11 @@ def page_url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share 85 percent of their three-word shingles."""
     return near_duplicates.find_near_duplicates(read_table(spark, root, "documents"), shingle=3, threshold=0.85)
+
+
+def document_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages of 35 words that occur again."""
+    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    return repeated_phrases.remove_repeated_passages(documents).select(
+        "document.doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256")
+    )
