@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import forced_boundaries, near_duplicates, packing, repeated_phrases, repetition, token_counts, token_files, top_k, url_filter
+from ledgerflow.llm import forced_boundaries, near_duplicates, packing, repeated_phrases, repetition, token_counts, token_files, top_k, toxicity, url_filter
 from ledgerflow.session import scratch_path
 from ledgerflow.sources.tables import read_table
 
@@ -15,6 +15,8 @@ URL_RULES = [
     ("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"), ("net/fr/", "block"),
 ]
 
+TOXIC_SCORE = 0.7
+
 
 def tokenizer_path(name: str) -> str:
     """A tokenizer's file in the folder that TOKENIZER_DIR names."""
@@ -83,3 +85,23 @@ def document_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     return repeated_phrases.remove_repeated_passages(documents).select(
         "document.doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256")
     )
+
+
+def _held_out() -> Column:
+    """A third of the documents, whose labels are never learned from."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(3)) == 1
+
+
+def toxicity_model(spark: SparkSession, root: str) -> toxicity.ToxicityModel:
+    """A model of the labelled documents that are not held out."""
+    return toxicity.fit(read_table(spark, root, "documents"), read_table(spark, root, "labels").where(~_held_out()))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """A toxicity score for every document, and whether it reaches the bar."""
+    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    scored = toxicity.score(documents, toxicity_model(spark, root))
+    return scored.select(
+        "doc_id", F.coalesce(_held_out(), F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
+    )
