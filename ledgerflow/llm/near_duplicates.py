@@ -219,3 +219,9 @@ def find_near_duplicates(documents: DataFrame, shingle: int = 5, threshold: floa
     return joined.select("doc_id", F.col("n").alias("n_shingles"), component.alias("component_id")).withColumn(
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id"))
     )
+
+
+def drop_near_duplicates(documents: DataFrame, shingle: int = 5, threshold: float = 0.8) -> DataFrame:
+    """The rows of ``documents``, with all their columns, of which one of each group of near-duplicates is left."""
+    found = find_near_duplicates(documents, shingle, threshold)
+    return documents.join(found.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti")

@@ -10,6 +10,7 @@ tell text that repeats itself from text that does not.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -110,21 +111,33 @@ def measure(texts: pa.Array, window: int = 8) -> dict[str, np.ndarray]:
     }
 
 
-def judge_repetition(
-    documents: DataFrame,
-    window: int = 8,
-    least_words: int = 20,
-    most_repeated: int = 30,
-    longest_passage: int = 100,
-    longest_share: int = 15,
-) -> DataFrame:
-    """Figures and verdicts for every whole text; ``kept`` is true for texts that pass every rule.
+@dataclass(frozen=True)
+class RepetitionRules:
+    """When a text is kept.
 
-    A text fails the base rules (``base_failed``) with fewer than ``least_words``
-    words, or with more than ``most_repeated`` percent of them inside repeated
-    passages of ``window`` words or more. It is also not kept if one passage of more
-    than ``longest_passage`` words repeats that makes up over ``longest_share``
-    percent of the text.
+    A text fails the base rules with fewer than ``least_words`` words, or with more than
+    ``most_repeated`` percent of them inside repeated passages of ``window`` words or
+    more. It is also not kept if a single passage of more than ``longest_passage`` words
+    repeats that makes up over ``longest_share`` percent of the text.
+    """
+
+    window: int = 8
+    least_words: int = 20
+    most_repeated: int = 30
+    longest_passage: int = 100
+    longest_share: int = 15
+
+    def judge(self, texts: pa.Array) -> dict[str, np.ndarray]:
+        """The figures of every text, with ``base_failed`` and ``kept``."""
+        own = measure(texts, self.window)
+        n, longest = own["n_words"], own["longest_repeat"]
+        failed = (n < self.least_words) | (100 * own["n_repeat_words"] > self.most_repeated * n)
+        too_long = (longest > self.longest_passage) & (100 * longest > self.longest_share * n)
+        return own | {"base_failed": failed, "kept": ~failed & ~too_long}
+
+
+def judge_repetition(documents: DataFrame, rules: RepetitionRules = RepetitionRules()) -> DataFrame:
+    """``doc_id``, the figures and the verdict ``kept`` for every whole text.
 
     Null and empty texts have no words and fail. Rows are kept as they are, repeated
     ones and those without a ``doc_id`` included; other columns are not read.
@@ -132,11 +145,7 @@ def judge_repetition(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, size=_SLICE):
-            own = measure(batch.column("text"), window)
-            n = own["n_words"]
-            own["base_failed"] = (n < least_words) | (100 * own["n_repeat_words"] > most_repeated * n)
-            long = (own["longest_repeat"] > longest_passage) & (100 * own["longest_repeat"] > longest_share * n)
-            own["kept"] = ~own["base_failed"] & ~long
+            own = rules.judge(batch.column("text"))
             yield pa.record_batch([batch.column("doc_id"), *map(pa.array, own.values())], ["doc_id", *own])
 
     return documents.select("doc_id", "text").mapInArrow(
@@ -144,3 +153,13 @@ def judge_repetition(
         "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,"
         " longest_repeat long, base_failed boolean, kept boolean",
     )
+
+
+def keep_unrepetitive(documents: DataFrame, rules: RepetitionRules = RepetitionRules()) -> DataFrame:
+    """The rows of ``documents``, with all their columns, whose texts the rules keep."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, size=_SLICE):
+            yield batch.filter(pa.array(rules.judge(batch.column("text"))["kept"]))
+
+    return documents.mapInArrow(run, documents.schema)
