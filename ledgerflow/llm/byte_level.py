@@ -22,6 +22,9 @@ from ledgerflow.llm.memo import Memo
 _SPACE = r"[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 SPACE_RUN = rf"(^|{_SPACE}) ({_SPACE}|$)|{_SPACE} $"
 CUT = re.compile(r"(?<=\S)(?= )")
+BREAK = re.compile(r"(?<=\S)\n(?=\S)")
+#: Marks that end words; they are words of their own to the tokenizer.
+END_MARKS = ".,;:!?"
 
 
 def _byte_characters() -> dict[int, str]:
@@ -34,6 +37,10 @@ def _byte_characters() -> dict[int, str]:
 BYTE_CHARACTER = _byte_characters()
 
 
+def _written(text: str) -> str:
+    return text.encode().decode("latin-1").translate(BYTE_CHARACTER)
+
+
 def packed(ids: list[int]) -> bytes:
     """Ids as little-endian unsigned 32-bit integers."""
     return struct.pack(f"<{len(ids)}I", *ids)
@@ -53,19 +60,40 @@ class ByteLevelEncoder:
             spec = json.load(file)
         self.tokenizer = Tokenizer.from_str(json.dumps(spec | {"truncation": None, "padding": None}))
         self.pieces = Memo(self._encode_pieces)
+        self.bodies = Memo(self._encode_bodies)
 
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        """A space and letters are one word to the tokenizer, so its model can take them directly."""
-        words = [i for i, p in enumerate(pieces) if p.removeprefix(" ").isalpha()]
-        other = [i for i, p in enumerate(pieces) if not p.removeprefix(" ").isalpha()]
-        out: list[bytes] = [b""] * len(pieces)
-        written = [pieces[i].encode().decode("latin-1").translate(BYTE_CHARACTER) for i in words]
-        for i, ids in zip(words, model_ids(self.tokenizer, written)):
-            out[i] = ids
-        for i, encoding in zip(other, self.tokenizer.encode_batch_fast([pieces[i] for i in other], add_special_tokens=False)):
+        """Encode pieces by their letters where they are letters and marks, and else whole.
+
+        A space and letters are one word to the tokenizer, and the marks behind them
+        another. A single line break between visible characters is one too.
+        """
+        out: list[list[str] | bytes] = [b""] * len(pieces)
+        letters, other = [], []
+        for i, piece in enumerate(pieces):
+            parts = []
+            for line in BREAK.split(piece):
+                body = line.rstrip(END_MARKS)
+                if not body.removeprefix(" ").isalpha():
+                    other.append(i)
+                    break
+                parts += [body, line[len(body) :], "\n"]
+            else:
+                letters.append(i)
+                out[i] = parts[:-1]
+        bodies = list({p for i in letters for p in out[i][::3]})
+        marks = list({p for i in letters for k in (1, 2) for p in out[i][k::3]})
+        whole = self.tokenizer.encode_batch_fast([*marks, *(pieces[i] for i in other)], add_special_tokens=False)
+        ids = dict(zip(bodies, self.bodies.get(bodies))) | {m: packed(e.ids) for m, e in zip(marks, whole)}
+        for i in letters:
+            out[i] = b"".join(map(ids.__getitem__, out[i]))
+        for i, encoding in zip(other, whole[len(marks) :]):
             out[i] = packed(encoding.ids)
         return out
 
+    def _encode_bodies(self, bodies: list[str]) -> list[bytes]:
+        return model_ids(self.tokenizer, [b if b.isascii() and b[0] != " " else _written(b) for b in bodies])
+
     def _encode_by_word(self, texts: pa.Array) -> pa.Array:
         lists = pc.split_pattern(texts, " ")
         starts = np.asarray(lists.offsets)

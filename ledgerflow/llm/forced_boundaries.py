@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from ledgerflow.llm.byte_level import BYTE_CHARACTER, model_ids, packed
+from ledgerflow.llm.byte_level import BYTE_CHARACTER, END_MARKS, model_ids, packed
 from ledgerflow.llm.memo import Memo
 from ledgerflow.llm.words import sliced
 
@@ -27,8 +27,6 @@ WHITE_SPACE = b" \t\n\v\f\r"
 
 
 SPACE = BYTE_CHARACTER[32]
-#: Marks that end words; they are words of their own to the tokenizer.
-END_MARKS = ".,;:!?"
 
 
 class ForcedBoundaryEncoder:

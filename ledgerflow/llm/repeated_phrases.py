@@ -112,14 +112,19 @@ def remove_repeated_passages(documents: DataFrame, window: int = 35, keep_unchan
             extra = [sums[0], sums[1], keys[whole], np.full(len(whole), -1, np.int32)]
             yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(columns, extra)], ["anchor", "text_hash", "key", "place"])
 
-    found = keyed.select("key", "text").mapInArrow(anchors, "anchor long, text_hash long, key long, place int")
+    found_columns = "anchor long, text_hash long, key long, place int"
+    keyed.select("key", "text").mapInArrow(anchors, found_columns).write.parquet(f"{path}/anchors")
+    found = spark.read.schema(found_columns).parquet(f"{path}/anchors")
     recurring = found.groupBy("anchor", "text_hash").agg(F.count("*").alias("n"), F.min("key").alias("first")).where("n > 1")
     is_copy = F.col("place") == -1
     around = found.join(recurring, ["anchor", "text_hash"]).groupBy("key").agg(
-        F.collect_set(F.when(~is_copy, F.col("place"))).alias("places"),
-        F.max(is_copy).alias("copied"),
+        F.collect_set(F.when(~is_copy, F.struct("place", "n"))).alias("places"),
+        F.max(F.when(is_copy, F.col("n")).otherwise(0)).alias("copies"),
         F.max(is_copy & (F.col("key") == F.col("first"))).alias("stands_for_copies"),
     )
+    # What recurs in the text's own copies alone needs no closer look.
+    elsewhere = F.transform(F.filter("places", lambda p: p["n"] > F.col("copies")), lambda p: p["place"])
+    around = around.select("key", elsewhere.alias("places"), (F.col("copies") > 0).alias("copied"), "stands_for_copies")
     around.write.parquet(f"{path}/around")
     around = spark.read.parquet(f"{path}/around")
 
@@ -142,7 +147,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 35, keep_unchan
             columns = [*both, np.asarray(batch.column("key"))[text], (starts - words.starts[text]).astype(np.int32), copied + np.int32(1)]
             yield pa.record_batch([pa.array(c) for c in columns], ["one", "two", "key", "start", "times"])
 
-    near = keyed.select("key", "text").join(around.where("not copied or stands_for_copies"), "key")
+    near = keyed.select("key", "text").join(around.where("(not copied or stands_for_copies) and size(places) > 0"), "key")
     windows = near.select("key", "text", "places", "copied").mapInArrow(
         count_windows, "one long, two long, key long, start int, times int"
     )
