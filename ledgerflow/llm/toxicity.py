@@ -102,8 +102,7 @@ def _ratio_tables(counts: pd.DataFrame) -> dict[str, tuple[np.ndarray, np.ndarra
         backoff = words.lower.map(stems.set_index("lower")[f"p{c}"]) * within
         words[f"p{c}"] = (np.maximum(words[c] - DISCOUNT, 0) + DISCOUNT * seen * backoff) / total
         # After a given word: its count, and how many different words followed it.
-        after = pairs.groupby("before")[c].agg(["sum", lambda x: (x > 0).sum()])
-        after.columns = ["sum", "seen"]
+        after = pd.DataFrame({"before": pairs.before, "sum": pairs[c], "seen": pairs[c] > 0}).groupby("before").sum()
         own = pairs.before.map(after["sum"]), pairs.before.map(after["seen"])
         lower = pairs.lower.map(words.set_index("key")[f"p{c}"])
         high = (np.maximum(pairs[c] - DISCOUNT, 0) + DISCOUNT * own[1] * lower) / np.maximum(own[0], 1)
@@ -179,7 +178,7 @@ def fit(documents: DataFrame, labels: DataFrame, sample: int = 10_000) -> Toxici
         *sums, F.sum("contexts").alias("contexts")
     )
     words = words.select(F.lit(1).alias("level"), "key", "lower", nothing.alias("before"), *classes, "contexts")
-    counts = words.unionByName(often).toPandas()
+    counts = words.unionByName(often).toArrow().to_pandas()
     pairs.unpersist()
     # The weights are fitted to texts that their language models have not seen; the final models know all texts.
     others = counts.assign(c0=counts.c0 - counts.h0, c1=counts.c1 - counts.h1)
@@ -190,7 +189,7 @@ def fit(documents: DataFrame, labels: DataFrame, sample: int = 10_000) -> Toxici
             columns = [pa.array(c) for c in model.features(batch.column("text")).T.copy()]
             yield pa.record_batch([*columns, batch.column("toxic")], ["one", "mean", "passage", "word", "toxic"])
 
-    held = rows.where(for_weights).mapInArrow(measure, "one double, mean double, passage double, word double, toxic int").toPandas()
+    held = rows.where(for_weights).mapInArrow(measure, "one double, mean double, passage double, word double, toxic int").toArrow().to_pandas()
     if held.toxic.nunique() < 2:
         return model
     weights = _fit_weights(held[["one", "mean", "passage", "word"]].to_numpy(), held.toxic.to_numpy())
