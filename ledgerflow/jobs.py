@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerflow import schemas
 from ledgerflow.plans import addresses, blocks, calls, costs, dashboard, exports, graphs, integrity, models, topics
 from ledgerflow.session import scratch_path
-from ledgerflow.sinks.serving import ServingTable
+from ledgerflow.sinks.serving import BATCH_COLUMNS, ServingTable
 from ledgerflow.functions import codec
 from ledgerflow.sinks.topics import TopicSink, publish, read_published, require_keys
 from ledgerflow.sources import csv_export, tables
@@ -357,7 +357,7 @@ def dedup_ingest_transactions(spark: SparkSession, root: str) -> DataFrame:
     table, ckpt = _stream_paths(spark, "dedup_ingest")
     sink = ServingTable(path=table)
     drain([ingest_jobs.start_dedup_ingest(spark, _topic_source(root), sink, ckpt)])
-    return sink.rows(spark).select(*schemas.TRANSACTION_COLUMNS)
+    return ingest_jobs.earliest_messages(sink.rows(spark))
 
 
 def decode_with_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -401,7 +401,7 @@ def sliding_fee_stream(spark: SparkSession, root: str) -> DataFrame:
 def watermarked_hourly_fees_stream(spark: SparkSession, root: str) -> DataFrame:
     log = _changelog(spark, "watermarked_hourly_fees", live.watermarked_hourly_fees(spark, _topic_source(root)),
                      "append", state_partitions=PERIOD_STATE_PARTITIONS)
-    return log.drop("batch_id")
+    return log.drop(*BATCH_COLUMNS)
 
 
 def stream_dedup_by_hash(spark: SparkSession, root: str) -> DataFrame:

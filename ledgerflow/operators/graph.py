@@ -117,5 +117,5 @@ def pagerank(
         ranks = new.select("vertex", "dangling", "pr")
         dangling_mass = stats["dangling_mass"] or 0.0
         if stats["delta"] is not None and stats["delta"] < tol:
-            break
-    return ranks.select("vertex", F.col("pr").alias("pagerank"))
+            return ranks.select("vertex", F.col("pr").alias("pagerank"))
+    raise RuntimeError("page ranks did not converge")

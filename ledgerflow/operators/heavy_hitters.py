@@ -1,58 +1,25 @@
-"""Frequent items in one bounded-memory pass (Misra-Gries summaries).
-
-Each task streams its Arrow batches through a summary of at most ``capacity``
-counters; summaries of all tasks are then added up by key. Every counter
-under-estimates its item's count by at most N / (capacity + 1), N the number
-of rows counted, and any item with more than that many rows keeps a counter.
-"""
+"""Frequent items in one bounded-memory pass."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_TOTAL = "\u0000total"  # reserved item name carrying the task's row count
-
-
-def _summaries(capacity: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict[str, int] = {}
-        total = 0
-        for batch in batches:
-            items = batch["item"].dropna()
-            total += int(len(items))
-            for item, cnt in items.value_counts(sort=False).items():
-                counters[item] = counters.get(item, 0) + int(cnt)
-            if len(counters) > capacity:
-                # Subtract the (capacity+1)-th largest count; drop what falls to zero or below.
-                cut = sorted(counters.values(), reverse=True)[capacity]
-                counters = {k: v - cut for k, v in counters.items() if v > cut}
-        keys = list(counters) + [_TOTAL]
-        vals = list(counters.values()) + [total]
-        yield pd.DataFrame({"item": keys, "est": pd.Series(vals, dtype="int64")})
-
-    return run
-
 
 def frequent_items(df: DataFrame, item: str, support: float, epsilon: float) -> DataFrame:
     """Items whose share of non-NULL rows is at least ``support``, with estimates.
 
     Every item with a true count >= support * N is returned; no item below
-    (support - epsilon) * N is. ``est`` lies in [true - epsilon * N, true].
+    (support - 2 * epsilon) * N is. ``est`` is within epsilon * N of the true count.
     Columns: item, est, total (N).
     """
-    capacity = int(1.0 / epsilon) + 1
-    summaries = df.select(F.col(item).cast("string").alias("item")).mapInPandas(
-        _summaries(capacity), "item string, est long"
-    )
-    merged = summaries.groupBy("item").agg(F.sum("est").alias("est")).checkpoint()
-    total = merged.where(F.col("item") == _TOTAL).select("est").first()
-    n = int(total[0]) if total else 0
-    return (
-        merged.where(F.col("item") != _TOTAL)
-        .where(F.col("est") >= F.lit((support - epsilon) * n))
-        .select("item", "est", F.lit(n).cast("bigint").alias("total"))
+    # A sketch that tracks m items is off by at most 3.5 / m of all rows.
+    tracked = math.ceil(4 / epsilon)
+    items = df.where(F.col(item).isNotNull()).select(F.col(item).cast("string").alias("item"))
+    top = F.expr(f"approx_top_k(item, {math.ceil(2 / support)}, {tracked})")
+    found = items.agg(top.alias("top"), F.count("*").alias("total")).select(F.explode("top").alias("top"), "total")
+    return found.where(F.col("top.count") >= F.lit(support - epsilon) * F.col("total")).select(
+        F.col("top.item").alias("item"), F.col("top.count").alias("est"), "total"
     )

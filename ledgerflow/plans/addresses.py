@@ -281,8 +281,8 @@ def address_daily_net_flow(txs: DataFrame) -> DataFrame:
 def approx_heavy_receivers(txs: DataFrame, support: float = 0.01, epsilon: float = 0.001) -> DataFrame:
     """Recipients of at least ``support`` of all rows, from one bounded-memory pass.
 
-    Every row counts (repeats included). Estimates never exceed the true
-    count and fall short of it by at most ``epsilon`` of all rows.
+    Every row counts (repeats included). Estimates are off by at most ``epsilon``
+    of all rows.
     """
     rows = txs.where(F.col("to_address").isNotNull()).select(addr("to_address").alias("to_address"))
     found = frequent_items(rows, "to_address", support, epsilon)

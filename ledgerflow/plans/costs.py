@@ -99,23 +99,23 @@ def daily_fee_percentiles(txs: DataFrame) -> DataFrame:
 
 
 def approx_daily_fee_quantiles(txs: DataFrame, k: int = 2000) -> DataFrame:
-    """One-pass approximate fee quantiles per day from mergeable KLL sketches.
+    """Approximate fee quantiles per day from mergeable KLL sketches.
 
-    A KLL sketch keeps real data items, so each answer is a fee that occurs
-    that day; with ``k = 2000`` the rank error is about 0.2% of the day's
-    count. Fees are sketched as 64-bit integers (fees above 2^63 - 1 wei,
-    over 9 ether, are counted at that ceiling).
+    With ``k = 2000`` the rank error is about 0.2% of the day's count. Fees are
+    sketched as doubles, which have room for any fee but round large ones; a second
+    look at the day's fees finds the one that was rounded.
     """
-    as_long = F.coalesce(F.col("fee").try_cast("bigint"), F.lit(2**63 - 1).cast("bigint"))
-    sketches = priced_rows(txs).groupBy("day").agg(
-        F.count(F.lit(1)).alias("priced_count"), F.kll_sketch_agg_bigint(as_long, k).alias("_sketch")
+    rows = priced_rows(txs).select("day", "fee", F.col("fee").cast("double").alias("rounded"))
+    sketches = rows.groupBy("day").agg(
+        F.count(F.lit(1)).alias("priced_count"), F.kll_sketch_agg_double("rounded", k).alias("_sketch")
     )
-    return sketches.select(
-        "day", "priced_count",
-        *[
-            F.kll_sketch_get_quantile_bigint("_sketch", F.lit(q)).cast(WEI).alias(name)
-            for name, q in (("q50_fee_wei", 0.5), ("q90_fee_wei", 0.9), ("q99_fee_wei", 0.99))
-        ],
+    names = {"q50_fee_wei": 0.5, "q90_fee_wei": 0.9, "q99_fee_wei": 0.99}
+    found = sketches.select(
+        "day", "priced_count", *[F.kll_sketch_get_quantile_double("_sketch", F.lit(q)).alias(f"_{n}") for n, q in names.items()]
+    ).checkpoint()
+    # One row for each day.
+    return rows.join(F.broadcast(found), "day").groupBy("day", "priced_count").agg(
+        *[F.min(F.when(F.col("rounded") == F.col(f"_{n}"), F.col("fee"))).cast(WEI).alias(n) for n in names]
     )
 
 
@@ -123,10 +123,10 @@ def fee_anomaly_flags(txs: DataFrame, threshold: float = 10.0) -> DataFrame:
     """Transactions whose fee lies more than ``threshold`` median absolute deviations from the day's median."""
     rows = priced_rows(txs)
     med = nearest_rank(rows, ["day"], "fee", {"m": 0.5}).select("day", "m")
-    dev = rows.join(med, on="day").withColumn("dev", F.abs(F.col("fee") - F.col("m")).cast(WEI))
+    dev = rows.join(F.broadcast(med), on="day").withColumn("dev", F.abs(F.col("fee") - F.col("m")).cast(WEI))
     mad = nearest_rank(dev, ["day"], "dev", {"mad": 0.5}).select("day", "mad")
     return (
-        dev.join(mad, on="day")
+        dev.join(F.broadcast(mad), on="day")
         .withColumn("score", F.when(F.col("mad") != 0, F.col("dev").cast("double") / F.col("mad").cast("double")))
         .where(F.col("score") > threshold)
         .select(

@@ -70,7 +70,8 @@ BLOCK_COLUMNS = [name for name, _ in BLOCK_FIELDS]
 
 # Integer columns of each table that the narrow profile stores as 32-bit.
 NARROW_INT_COLUMNS = {
-    "chain_txs": [n for n, t in TRANSACTION_FIELDS if t == "bigint"],
+    # Heights of transactions are left out: their blocks state them too.
+    "chain_txs": [n for n, t in TRANSACTION_FIELDS if t == "bigint" and n != "block_number"],
     "chain_blocks": [n for n, t in BLOCK_FIELDS if t in ("bigint", "decimal(38,0)")],
 }
 

@@ -11,16 +11,30 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# What marks a stored row's micro-batch.
+BATCH_COLUMNS = ["query_id", "batch_id"]
+
+
+def streaming_query_id(spark: SparkSession) -> str:
+    """The id of the streaming query whose micro-batch runs now; it stays the same for a checkpoint."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "none"
+
 
 @dataclass
 class ServingTable:
-    """A serving table: ``path`` for Parquet, or ``jdbc_url`` + ``table`` for JDBC."""
+    """A serving table: ``path`` for Parquet, or ``jdbc_url`` + ``table`` for JDBC.
+
+    ``read_ranges`` splits JDBC reads over several connections: ``column``,
+    ``lowerBound``, ``upperBound`` and ``numPartitions``, as Spark's JDBC reader
+    takes them.
+    """
 
     path: str | None = None
     jdbc_url: str | None = None
     table: str | None = None
     properties: dict[str, str] = field(default_factory=dict)
     partition_by: list[str] = field(default_factory=list)
+    read_ranges: dict[str, str | int] = field(default_factory=dict)
 
     @property
     def is_jdbc(self) -> bool:
@@ -44,27 +58,25 @@ class ServingTable:
         )
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        """Write one micro-batch so that a retried batch replaces its own rows.
+        """Write one micro-batch so that a retried batch replaces its own rows and no others.
 
-        Parquet tables keep a ``batch_id`` partition that is overwritten as a
-        unit; JDBC tables get a plain append (at-least-once).
+        Batch numbers start again with every checkpoint, so Parquet tables keep a
+        partition for each streaming query and batch. JDBC tables get a plain
+        append (at-least-once).
         """
         if self.is_jdbc:
             df.write.mode("append").jdbc(self.jdbc_url, self.table, properties=self.properties)
             return
         (
-            df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            df.withColumn("query_id", F.lit(streaming_query_id(df.sparkSession)))
+            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id").parquet(self.path)
+            .partitionBy(*BATCH_COLUMNS).parquet(self.path)
         )
 
-    def jdbc_read_properties(self) -> dict[str, str]:
-        """Read settings: filters stay in Spark, so every database sees the same plain scans."""
-        return {"pushDownPredicate": "false", **self.properties}
-
     def read(self, spark: SparkSession, schema=None) -> DataFrame:
         if self.is_jdbc:
-            return spark.read.jdbc(self.jdbc_url, self.table, properties=self.jdbc_read_properties())
+            return spark.read.jdbc(self.jdbc_url, self.table, properties=self.properties, **self.read_ranges)
         from ledgerflow import session
 
         if schema is not None and not session.path_exists(spark, self.path):
@@ -73,6 +85,5 @@ class ServingTable:
         return reader.parquet(self.path)
 
     def rows(self, spark: SparkSession, schema=None) -> DataFrame:
-        """The table's rows without the micro-batch bookkeeping column."""
-        df = self.read(spark, schema)
-        return df.drop("batch_id") if "batch_id" in df.columns else df
+        """The table's rows without the micro-batch bookkeeping columns."""
+        return self.read(spark, schema).drop(*BATCH_COLUMNS)

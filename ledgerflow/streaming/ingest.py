@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerflow import schemas
 from ledgerflow.functions import codec
 from ledgerflow.functions.columns import addr
 from ledgerflow.operators.dedup import first_per_key
 from ledgerflow.plans.topics import MESSAGE_META, split_quarantine
-from ledgerflow.sinks.serving import ServingTable
+from ledgerflow.sinks.serving import ServingTable, streaming_query_id
 from ledgerflow.sources.topics import TopicSource, read_stream
-from ledgerflow.streaming.runner import drain
+from ledgerflow.streaming.runner import drain, run_together
 
 TOPIC_OF = {"transactions": "transactions", "blocks": "blocks"}
 
@@ -42,9 +43,10 @@ def start_ingest(
     trigger_seconds: float = 2.0,
     topic: str | None = None,
     query_name: str | None = None,
+    max_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start appending decoded ``table`` rows from its topic to ``sink``."""
-    rows = decoded_stream(spark, source, table, topic)
+    rows = decoded_stream(spark, source, table, topic, max_per_trigger=max_per_trigger)
     writer = (
         rows.writeStream.foreachBatch(lambda df, batch_id: sink.write_batch(df, batch_id))
         .option("checkpointLocation", checkpoint)
@@ -67,13 +69,26 @@ def ingest_both(
     block_sink: ServingTable,
     checkpoint_root: str,
     trigger_seconds: float = 2.0,
+    topics: dict[str, str] = TOPIC_OF,
+    max_per_trigger: int | None = None,
+    until_stopped: bool = False,
 ) -> None:
-    """Ingest both topics as two concurrent queries; a failure of either stops both."""
+    """Ingest both topics as two concurrent queries; a failure of either stops both.
+
+    ``topics`` names each table's topic. ``until_stopped`` keeps the queries running;
+    otherwise they end with what the topics hold now.
+    """
     queries = [
-        start_ingest(spark, source, "transactions", tx_sink, f"{checkpoint_root}/transactions", trigger_seconds),
-        start_ingest(spark, source, "blocks", block_sink, f"{checkpoint_root}/blocks", trigger_seconds),
+        start_ingest(
+            spark, source, table, sink, f"{checkpoint_root}/{table}", trigger_seconds,
+            topic=topics[table], max_per_trigger=max_per_trigger,
+        )
+        for table, sink in (("transactions", tx_sink), ("blocks", block_sink))
     ]
-    drain(queries)
+    if until_stopped:
+        run_together(spark, queries)
+    else:
+        drain(queries)
 
 
 def hash_counts(table: DataFrame) -> DataFrame:
@@ -81,31 +96,38 @@ def hash_counts(table: DataFrame) -> DataFrame:
     return table.groupBy("hash").agg(F.count(F.lit(1)).alias("row_count"))
 
 
+MESSAGE_ORDER = ["msg_timestamp", "msg_partition", "msg_offset"]
+
+
+def _identified(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_k1", addr("hash")).withColumn("_k2", addr("block_hash"))
+
+
+def earliest_messages(stored: DataFrame) -> DataFrame:
+    """A deduplicated ingest's table with the earliest message of each transaction only.
+
+    A message that was sent earlier can arrive in a later micro-batch; it is then
+    stored besides the first arrival, and takes its place here.
+    """
+    return first_per_key(_identified(stored), ["_k1", "_k2"], MESSAGE_ORDER).select(*schemas.TRANSACTION_COLUMNS)
+
+
 def _dedup_batch(sink: ServingTable, spark: SparkSession):
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(F.col("hash").isNotNull() & F.col("block_hash").isNotNull()).withColumn(
-            "_k1", addr("hash")
-        ).withColumn("_k2", addr("block_hash"))
-        first = first_per_key(rows, ["_k1", "_k2"], ["msg_timestamp", "msg_partition", "msg_offset"]).cache()
-        try:
-            bounds = first.agg(F.min("block_number"), F.max("block_number")).first()
-            cols = [c for c in first.columns if not c.startswith("msg_") and not c.startswith("_k")]
-            existing = sink.read(spark) if _exists(spark, sink) else None
-            if existing is not None and "batch_id" in existing.columns:
-                # A retried batch replaces its own earlier attempt, so compare with older batches only.
-                existing = existing.where(F.col("batch_id") < batch_id)
-            fresh = first
-            if existing is not None:
-                lo, hi = bounds[0], bounds[1]
-                near = existing
-                if lo is not None:
-                    # Only stored rows in the batch's height range can match (Parquet min/max skipping).
-                    near = existing.where(F.col("block_number").between(lo, hi) | F.col("block_number").isNull())
-                keys = near.select(addr("hash").alias("_k1"), addr("block_hash").alias("_k2"))
-                fresh = first.join(keys, on=["_k1", "_k2"], how="left_anti")
-            sink.write_batch(fresh.select(*cols), batch_id)
-        finally:
-            first.unpersist()
+        rows = _identified(batch.where(F.col("hash").isNotNull() & F.col("block_hash").isNotNull()))
+        fresh = first_per_key(rows, ["_k1", "_k2"], MESSAGE_ORDER)
+        if _exists(spark, sink):
+            stored = sink.read(spark)
+            if not sink.is_jdbc:
+                # A retried batch replaces its own earlier attempt, so compare with all others.
+                own = (F.col("query_id") == streaming_query_id(batch.sparkSession)) & (F.col("batch_id") == batch_id)
+                stored = stored.where(~own)
+            stored = _identified(stored).groupBy("_k1", "_k2").agg(F.min(F.struct(*MESSAGE_ORDER)).alias("_first"))
+            known = stored["_first"] <= F.struct(*[fresh[c] for c in MESSAGE_ORDER])
+            same = (fresh["_k1"] == stored["_k1"]) & (fresh["_k2"] == stored["_k2"])
+            fresh = fresh.join(stored, same & known, "left_anti")
+        # Overwriting a partition of the table that is read needs the rows fixed first.
+        sink.write_batch(fresh.drop("_k1", "_k2").checkpoint(), batch_id)
 
     return write
 
@@ -119,15 +141,17 @@ def _exists(spark: SparkSession, sink: ServingTable) -> bool:
 
 
 def start_dedup_ingest(
-    spark: SparkSession, source: TopicSource, sink: ServingTable, checkpoint: str, trigger_seconds: float = 2.0
+    spark: SparkSession, source: TopicSource, sink: ServingTable, checkpoint: str, trigger_seconds: float = 2.0,
+    topic: str | None = None, max_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Ingest transactions so each (hash, block_hash) lands once.
 
     Each micro-batch keeps the earliest message per pair (broker time, then
-    partition, then offset), then skips pairs already in the table, so
-    republished messages, retried batches and restarts add nothing.
+    partition, then offset) and skips it if the table has the pair from the same or
+    an earlier message. Republished messages, retried batches and restarts therefore
+    add nothing. Read the table through ``earliest_messages``.
     """
-    rows = decoded_stream(spark, source, "transactions", keep=MESSAGE_META)
+    rows = decoded_stream(spark, source, "transactions", topic, keep=MESSAGE_META, max_per_trigger=max_per_trigger)
     return (
         rows.writeStream.foreachBatch(_dedup_batch(sink, spark))
         .option("checkpointLocation", checkpoint)

@@ -24,7 +24,21 @@ def test_publish_requires_all_replicas():
     assert sink.is_kafka and sink.kafka_options()["kafka.acks"] == "all"
 
 
-def test_jdbc_table_reads_without_predicate_pushdown():
-    table = ServingTable(jdbc_url="jdbc:mysql://db:3306/ledger", table="transactions", properties={"user": "reader"})
-    assert table.is_jdbc
-    assert table.jdbc_read_properties() == {"pushDownPredicate": "false", "user": "reader"}
+class _Reader:
+    """Stands in for a session and records what is read."""
+
+    def __init__(self):
+        self.read = self
+
+    def jdbc(self, url, table, **options):
+        return url, table, options
+
+
+def test_jdbc_table_is_read_in_ranges_with_pushdown():
+    ranges = {"column": "block_number", "lowerBound": 0, "upperBound": 100, "numPartitions": 4}
+    table = ServingTable(
+        jdbc_url="jdbc:mysql://db:3306/ledger", table="transactions", properties={"user": "reader"}, read_ranges=ranges
+    )
+    url, name, options = table.read(_Reader())
+    assert (url, name) == ("jdbc:mysql://db:3306/ledger", "transactions")
+    assert options == {"properties": {"user": "reader"}, **ranges}

@@ -1,5 +1,7 @@
 """Streaming jobs end equal to the batch computation over the same messages."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,10 +55,12 @@ def test_dedup_ingest_is_idempotent(spark, sf001):
     sink = ServingTable(path=f"{base}/table")
     source = TopicSource(path=tables.table_path(sf001, "topic_messages"))
     ingest.drain([ingest.start_dedup_ingest(spark, source, sink, f"{base}/ckpt")])
-    first = rows(sink.rows(spark))
+    stored = sink.rows(spark).count()
+    first = rows(ingest.earliest_messages(sink.rows(spark)))
     # A rerun with a fresh checkpoint replays every message; nothing may be added or changed.
     ingest.drain([ingest.start_dedup_ingest(spark, source, sink, f"{base}/ckpt2")])
-    assert not diff(rows(sink.rows(spark)), first)
+    assert sink.rows(spark).count() == stored
+    assert not diff(rows(ingest.earliest_messages(sink.rows(spark))), first)
     d = decoded(spark, sf001, "transactions").where(F.col("hash").isNotNull() & F.col("block_hash").isNotNull())
     best = first_per_key(d.withColumn("k1", addr("hash")).withColumn("k2", addr("block_hash")), ["k1", "k2"],
                          ["msg_timestamp", "msg_partition", "msg_offset"])
@@ -170,3 +174,47 @@ def test_time_bounded_join_with_wide_bound_matches_unbounded(spark, sf001):
     ingest.drain([live.start_changelog(live.block_tx_join_stream(spark, source, within="30 days"), sink, f"{base}/ckpt", "append")])
     bounded = live.block_tx_join_view(sink.read(spark))
     assert not diff(rows(bounded), rows(jobs.stream_block_tx_join(spark, sf001)))
+
+
+def _messages(spark, rows):
+    """Made-up transaction messages: (hash, block number or None, nonce, broker second, offset)."""
+    data = []
+    for name, height, nonce, second, offset in rows:
+        number = "" if height is None else f', "block_number": {height}'
+        value = f'{{"hash": "{name}", "block_hash": "0xb", "nonce": {nonce}{number}}}'
+        data.append((name.encode(), value.encode(), "transactions", 0, offset, datetime(2023, 3, 1, 0, 0, second), 0))
+    return spark.createDataFrame(data, schemas.MESSAGE_SCHEMA)
+
+
+def test_dedup_ingest_over_several_batches(spark):
+    base = scratch_path(spark, "dedup_batches")
+    sink, source = ServingTable(path=f"{base}/table"), TopicSource(path=f"{base}/topic")
+    batches = [
+        [("0x1", 5, 1, 10, 0), ("0x2", 6, 1, 11, 1)],
+        [("0x1", None, 2, 20, 2), ("0x3", 900, 1, 21, 3)],  # a copy that lost its height
+        [("0x2", 6, 3, 5, 4)],  # sent earlier, arrived later
+    ]
+    for batch in batches:
+        _messages(spark, batch).write.mode("append").parquet(f"{base}/topic")
+        ingest.drain([ingest.start_dedup_ingest(spark, source, sink, f"{base}/ckpt")])
+    expected = [("0x1", 1), ("0x2", 3), ("0x3", 1)]
+    assert sorted((r.hash, r.nonce) for r in ingest.earliest_messages(sink.rows(spark)).collect()) == expected
+    stored = sink.rows(spark).count()
+    ingest.drain([ingest.start_dedup_ingest(spark, source, sink, f"{base}/fresh")])
+    assert sink.rows(spark).count() == stored
+    assert sorted((r.hash, r.nonce) for r in ingest.earliest_messages(sink.rows(spark)).collect()) == expected
+
+
+def test_new_checkpoint_keeps_stored_rows(spark):
+    base = scratch_path(spark, "two_checkpoints")
+    sink = ServingTable(path=f"{base}/table")
+    for i in range(2):
+        _messages(spark, [(f"0x{i}{j}", j, 1, j, j) for j in range(3)]).write.parquet(f"{base}/topic{i}")
+        ingest.ingest(spark, TopicSource(path=f"{base}/topic{i}"), "transactions", sink, f"{base}/ckpt{i}")
+    assert sink.rows(spark).count() == 6
+
+
+def test_watermarked_windows_come_once(spark, sf001):
+    got = jobs.watermarked_hourly_fees_stream(spark, sf001).collect()
+    starts = [r.window_start for r in got]
+    assert len(starts) == len(set(starts))

@@ -115,8 +115,10 @@ def test_batch_topic_history(spark, sf001):
 def test_narrow_type_loss(spark, sf001):
     got = {(r.table_name, r.column_name): (r.non_null, r.lost) for r in jobs.narrow_type_loss_report(spark, sf001).collect()}
     for name, cols, df in (
-        ("chain_txs", schemas.NARROW_INT_COLUMNS["chain_txs"], tables.transactions(spark, sf001)),
-        ("chain_blocks", schemas.NARROW_INT_COLUMNS["chain_blocks"], tables.blocks(spark, sf001)),
+        ("chain_txs", ["nonce", "transaction_index", "gas", "gas_price", "receipt_cumulative_gas_used",
+                       "receipt_gas_used", "receipt_status"], tables.transactions(spark, sf001)),
+        ("chain_blocks", ["number", "difficulty", "total_difficulty", "size", "gas_limit", "gas_used",
+                          "transaction_count", "base_fee_per_gas"], tables.blocks(spark, sf001)),
     ):
         rows = df.collect()
         for c in cols:
@@ -125,6 +127,7 @@ def test_narrow_type_loss(spark, sf001):
         if name == "chain_txs":
             vals = [int(r.value) for r in rows if r.value is not None]
             assert got[(name, "value")] == (len(vals), sum(int(float(v)) != v for v in vals))
+    assert len(got) == 16
 
 
 def test_connected_components_on_real_edges(spark, sf001):
