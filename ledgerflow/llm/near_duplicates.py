@@ -4,9 +4,11 @@ A sketch deals a text's shingle hashes to buckets by their first bits. Of the
 smallest hash in each bucket it keeps how many zeros it starts with and the few bits
 after them, so 16 bits stand for 57. Texts that agree in a band of registers become
 candidates. Of each such group the text that meets most others is compared with all
-members; members that this leaves apart are then compared with each other by their
-sketches, allowing for registers that agree by chance. Only pairs that may reach the
-threshold get their full sets compared, and only confirmed pairs are links.
+members; members that this leaves apart meet in blocks of bounded size. There their
+sketches are compared, allowing for registers that agree by chance, and pairs that may
+reach the threshold get their full sets compared. Of the links found that way only those
+come out that join texts not joined before, so their number grows with the group, not
+with its pairs.
 """
 
 from __future__ import annotations
@@ -33,8 +35,9 @@ MISSED = 1e-6
 DEVIATIONS = 4
 #: Texts with fewer shingles are compared in full: their sketches repeat a few values.
 SMALL_SET = 64
-#: Members of a candidate group that one row holds.
+#: Members of a candidate group that one row holds, and about how many shingles of theirs.
 BLOCK = 512
+BLOCK_SHINGLES = 1_000_000
 
 
 def _probe_order() -> np.ndarray:
@@ -87,18 +90,30 @@ def _may_be_similar(agreeing: np.ndarray, n: int, sizes: np.ndarray, threshold:
     return by_size & ((similarity >= threshold - slack) | (np.minimum(n, sizes) < SMALL_SET))
 
 
-def _cross_pairs(left: list[dict], right: list[dict] | None, threshold: float) -> Iterator[tuple[int, int]]:
-    """Pairs of members not yet known to be linked whose sketches are close."""
-    other = right or left
-    registers = np.frombuffer(b"".join(m["registers"] for m in other), np.uint16).reshape(-1, REGISTERS)
-    labels, sizes = np.array([m["label"] for m in other]), np.array([m["n"] for m in other])
-    for i, member in enumerate(left):
-        rows = np.flatnonzero(labels != member["label"])
-        rows = rows if right else rows[rows > i]
+def _reaches(left: bytes, right: bytes, percent: int) -> bool:
+    """Whether two full sets have a Jaccard similarity of ``percent`` or more."""
+    x, y = np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)
+    common = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * common >= percent * (len(x) + len(y) - common)
+
+
+def _joining_links(own: list[dict], other: list[dict] | None, threshold: float) -> Iterator[tuple[int, int]]:
+    """Links within ``own``, or from it to ``other``, that join members not joined yet.
+
+    Members with one label are joined from the start.
+    """
+    members = own + (other or [])
+    registers = np.frombuffer(b"".join(m["registers"] for m in members), np.uint16).reshape(-1, REGISTERS)
+    labels, sizes = np.array([m["label"] for m in members]), np.array([m["n"] for m in members])
+    for i, member in enumerate(own):
+        first = len(own) if other else i + 1
+        rows = first + np.flatnonzero(labels[first:] != labels[i])
         if len(rows):
-            agreeing = (registers[rows] == np.frombuffer(member["registers"], np.uint16)).sum(1)
+            agreeing = (registers[rows] == registers[i]).sum(1)
             for j in rows[_may_be_similar(agreeing, member["n"], sizes[rows], threshold)].tolist():
-                yield min(member["id"], other[j]["id"]), max(member["id"], other[j]["id"])
+                if labels[i] != labels[j] and _reaches(member["shingles"], members[j]["shingles"], round(threshold * 100)):
+                    labels[labels == labels[j]] = labels[i]
+                    yield member["id"], members[j]["id"]
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -107,11 +122,8 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            good = []
-            for left, right in zip(batch.column("set_a").to_pylist(), batch.column("set_b").to_pylist()):
-                x, y = np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)
-                common = len(np.intersect1d(x, y, assume_unique=True))
-                good.append(100 * common >= percent * (len(x) + len(y) - common))
+            sets = zip(batch.column("set_a").to_pylist(), batch.column("set_b").to_pylist())
+            good = [_reaches(left, right, percent) for left, right in sets]
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
     rows = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a")
@@ -158,17 +170,18 @@ def find_near_duplicates(documents: DataFrame, shingle: int = 5, threshold: floa
     def band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             registers = np.frombuffer(b"".join(batch.column("registers").to_pylist()), np.uint16).reshape(-1, REGISTERS)
-            ids = batch.column("id")
+            ids, sizes = batch.column("id"), batch.column("n")
             for band in range(bands):
                 own = registers[:, band * BAND_ROWS : (band + 1) * BAND_ROWS].astype(np.uint64)
                 flat = np.concatenate([np.full((len(own), 1), band, np.uint64), own], axis=1).reshape(-1)
                 keys = run_hashes(flat, BAND_ROWS + 1)[:: BAND_ROWS + 1]
-                yield pa.record_batch([pa.array(keys.view(np.int64)), ids], ["band", "id"])
+                yield pa.record_batch([pa.array(keys.view(np.int64)), ids, sizes], ["band", "id", "n"])
 
-    banded = classes.select("id", "registers").mapInArrow(band_keys, "band long, id long")
-    shared = banded.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
-    banded.join(shared, "band").write.parquet(f"{path}/groups")
-    groups = spark.read.schema("band long, id long, members long").parquet(f"{path}/groups")
+    banded = classes.select("id", "n", "registers").mapInArrow(band_keys, "band long, id long, n long")
+    shared = banded.groupBy("band").agg(F.count("*").alias("members"), F.sum("n").alias("shingles")).where("members > 1")
+    parts = F.ceil(F.greatest(F.col("members") / BLOCK, F.col("shingles") / BLOCK_SHINGLES))
+    banded.join(shared, "band").select("band", "id", "members", parts.alias("parts")).write.parquet(f"{path}/groups")
+    groups = spark.read.schema("band long, id long, members long, parts long").parquet(f"{path}/groups")
 
     def shingles_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
@@ -189,12 +202,13 @@ def find_near_duplicates(documents: DataFrame, shingle: int = 5, threshold: floa
 
     # Members linked to the same leader are connected already. The others meet in blocks of bounded size.
     label = led.groupBy(F.col("b").alias("id")).agg(F.min("a").alias("leader"))
-    labelled = groups.join(label, "id", "left").select("band", "id", "members", F.coalesce("leader", "id").alias("label"))
+    labelled = groups.join(label, "id", "left").select("band", "id", "members", "parts", F.coalesce("leader", "id").alias("label"))
     apart = labelled.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.max("members").alias("size"))
     apart = apart.where("low != high and size > 2").select("band")
-    members = labelled.join(apart, "band").join(classes.select("id", "n", "registers"), "id")
-    part = F.pmod(F.xxhash64("id"), F.ceil(F.col("members") / BLOCK))
-    blocks = members.groupBy("band", part.alias("part")).agg(F.collect_list(F.struct("id", "label", "n", "registers")).alias("own"))
+    members = labelled.join(apart, "band").join(classes.select("id", "n", "registers"), "id").join(sets, "id")
+    part = F.pmod(F.xxhash64("id"), "parts")
+    member = F.struct("id", "label", "n", "registers", "shingles")
+    blocks = members.groupBy("band", part.alias("part")).agg(F.collect_list(member).alias("own"))
     blocks.write.parquet(f"{path}/blocks")
     blocks = spark.read.schema(blocks.schema).parquet(f"{path}/blocks")
     both = blocks.join(blocks.select("band", F.col("part").alias("part_2"), F.col("own").alias("other")), "band")
@@ -203,13 +217,11 @@ def find_near_duplicates(documents: DataFrame, shingle: int = 5, threshold: floa
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = set()
-            for row in range(batch.num_rows):
-                found.update(_cross_pairs(batch.column("own")[row].as_py(), batch.column("other")[row].as_py(), threshold))
+            for own, other in zip(batch.column("own"), batch.column("other")):
+                found.update(_joining_links(own.as_py(), other.as_py(), threshold))
             yield pa.record_batch([pa.array([p[i] for p in found], pa.int64()) for i in (0, 1)], ["a", "b"])
 
-    known = tested.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    further = both.mapInArrow(compare, "a long, b long").distinct().join(known, ["a", "b"], "left_anti")
-    _confirmed(further, sets, threshold).write.parquet(f"{path}/further")
+    both.mapInArrow(compare, "a long, b long").write.parquet(f"{path}/further")
     links = led.unionByName(spark.read.schema("a long, b long").parquet(f"{path}/further"))
 
     components = connected_components(links, "a", "b").select(F.col("vertex").alias("id"), "component")
