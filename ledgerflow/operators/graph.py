@@ -12,20 +12,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+#: Edges of one vertex that lie together; those of a hub are spread over several parts.
+HUB_EDGES = 1_000_000
+
+
 def _partitioned_by_source(edges: DataFrame) -> DataFrame:
     """The edge list hash-partitioned on ``u`` and kept in executor storage.
 
+    ``copies`` says over how many parts a vertex's edges are spread, and ``part``
+    in which of them an edge lies.
+
     Every iteration joins the edges with the vertex state on ``u``; a cached
     relation keeps its partitioning, so only the (smaller) vertex state is
     shuffled and the edge list is read in place. Its lineage is one short
     aggregate, so a lost block is cheap to rebuild.
     """
     parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    kept = edges.repartition(parts, "u").persist()
+    hubs = edges.groupBy("u").agg(F.ceil(F.count("*") / HUB_EDGES).alias("copies")).where("copies > 1")
+    # At most one hub for every HUB_EDGES edges.
+    spread = edges.join(F.broadcast(hubs), "u", "left").withColumn("copies", F.coalesce("copies", F.lit(1).cast("long")))
+    kept = spread.withColumn("part", F.pmod(F.xxhash64("v"), "copies")).repartition(parts, "u", "part").persist()
     kept.count()
     return kept
 
 
+def _beside_edges(state: DataFrame, value: str, name: str) -> DataFrame:
+    """Each vertex's ``value`` once for every part that holds edges of it."""
+    parts = F.sequence(F.lit(0).cast("long"), F.col("copies") - 1)
+    return state.select(F.col("vertex").alias("u"), F.explode(parts).alias("part"), F.col(value).alias(name))
+
+
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_iter: int = 200) -> DataFrame:
     """(vertex, component): component is the smallest vertex id in each connected set.
 
@@ -39,24 +55,25 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
         .distinct()
     )
     und = _partitioned_by_source(und.unionByName(und.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct())
-    labels = und.select(F.col("u").alias("vertex")).distinct().withColumn("label", F.col("vertex")).checkpoint()
+    labels = und.select(F.col("u").alias("vertex"), "copies").distinct().withColumn("label", F.col("vertex")).checkpoint()
     for _ in range(max_iter):
         offered = (
-            und.join(labels.select(F.col("vertex").alias("u"), F.col("label").alias("offer")), on="u")
+            und.join(_beside_edges(labels, "label", "offer"), on=["u", "part"])
             .groupBy(F.col("v").alias("vertex"))
             .agg(F.min("offer").alias("offer"))
         )
         stepped = labels.join(offered, on="vertex", how="left").select(
-            "vertex", F.col("label").alias("old"), F.least("label", F.coalesce("offer", "label")).alias("label")
+            "vertex", "copies", F.col("label").alias("old"), F.least("label", F.coalesce("offer", "label")).alias("label")
         )
         jumped = stepped.join(
             stepped.select(F.col("vertex").alias("label"), F.col("label").alias("label2")), on="label", how="left"
-        ).select("vertex", "old", F.least("label", F.coalesce("label2", "label")).alias("label"))
+        ).select("vertex", "copies", "old", F.least("label", F.coalesce("label2", "label")).alias("label"))
         # The previous label travels with each row, so convergence is read from the checkpoint alone.
         new_labels = jumped.checkpoint()
         changed = new_labels.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new_labels.select("vertex", "label")
+        labels = new_labels.select("vertex", "copies", "label")
         if changed == 0:
+            und.unpersist()
             return labels.select("vertex", F.col("label").alias("component"))
     raise RuntimeError("connected components did not converge")
 
@@ -86,8 +103,8 @@ def pagerank(
     )
     vertices = (
         e.select(F.col("u").alias("vertex")).unionByName(e.select(F.col("v").alias("vertex"))).distinct()
-        .join(out.select(F.col("u").alias("vertex"), F.lit(False).alias("dangling")), on="vertex", how="left")
-        .select("vertex", F.coalesce("dangling", F.lit(True)).alias("dangling"))
+        .join(e.select(F.col("u").alias("vertex"), "copies").distinct(), on="vertex", how="left")
+        .select("vertex", F.coalesce("copies", F.lit(1).cast("long")).alias("copies"), F.col("copies").isNull().alias("dangling"))
         .checkpoint()
     )
     n = vertices.count()
@@ -97,7 +114,7 @@ def pagerank(
     dangling_mass = ranks.where("dangling").agg(F.sum("pr")).first()[0] or 0.0
     for _ in range(max_iter):
         contrib = (
-            e.join(ranks.select(F.col("vertex").alias("u"), "pr"), on="u")
+            e.join(_beside_edges(ranks, "pr", "pr"), on=["u", "part"])
             .groupBy(F.col("v").alias("vertex"))
             .agg(F.sum(F.col("pr") * F.col("share")).alias("inflow"))
         )
@@ -105,7 +122,7 @@ def pagerank(
         new = (
             ranks.join(contrib, on="vertex", how="left")
             .select(
-                "vertex", "dangling", F.col("pr").alias("old"),
+                "vertex", "copies", "dangling", F.col("pr").alias("old"),
                 (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("pr"),
             )
             .checkpoint()
@@ -114,8 +131,9 @@ def pagerank(
             F.max(F.abs(F.col("pr") - F.col("old")) / F.col("pr")).alias("delta"),
             F.sum(F.when(F.col("dangling"), F.col("pr")).otherwise(0.0)).alias("dangling_mass"),
         ).first()
-        ranks = new.select("vertex", "dangling", "pr")
+        ranks = new.select("vertex", "copies", "dangling", "pr")
         dangling_mass = stats["dangling_mass"] or 0.0
         if stats["delta"] is not None and stats["delta"] < tol:
+            e.unpersist()
             return ranks.select("vertex", F.col("pr").alias("pagerank"))
     raise RuntimeError("page ranks did not converge")

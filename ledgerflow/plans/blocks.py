@@ -66,7 +66,8 @@ def block_interval_stats(blocks: DataFrame, slow_factor: float = 3.0, slow_secon
     else:
         med = stats.select("day", F.lit(None).alias("median"))
         limit = F.lit(slow_seconds)
-    slow = intervals.join(med, on="day").groupBy("day").agg(count_if(F.col("interval_s") > limit).alias("slow_count"))
+    # One row for each day.
+    slow = intervals.join(F.broadcast(med), on="day").groupBy("day").agg(count_if(F.col("interval_s") > limit).alias("slow_count"))
     return stats.join(slow, on="day").select("day", "block_count", "mean_interval_s", "max_interval_s", "slow_count")
 
 

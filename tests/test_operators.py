@@ -65,7 +65,9 @@ def _components(edges):
     return {v: min(vs) for vs in groups.values() for v in vs}
 
 
-def test_connected_components_matches_union_find(spark):
+@pytest.mark.parametrize("hub_edges", [3, 1_000_000])
+def test_connected_components_matches_union_find(spark, monkeypatch, hub_edges):
+    monkeypatch.setattr(graph, "HUB_EDGES", hub_edges)
     rnd = random.Random(11)
     edges = [(f"v{rnd.randint(0, 60)}", f"v{rnd.randint(0, 60)}") for _ in range(45)]
     edges += [("hub", f"h{i}") for i in range(30)] + [("solo", "solo")]
@@ -74,7 +76,9 @@ def test_connected_components_matches_union_find(spark):
     assert got == _components(edges)
 
 
-def test_pagerank_matches_power_iteration(spark):
+@pytest.mark.parametrize("hub_edges", [3, 1_000_000])
+def test_pagerank_matches_power_iteration(spark, monkeypatch, hub_edges):
+    monkeypatch.setattr(graph, "HUB_EDGES", hub_edges)
     rnd = random.Random(2)
     edges = [(f"a{rnd.randint(0, 25)}", f"a{rnd.randint(0, 30)}") for _ in range(120)]
     df = spark.createDataFrame([(a, b, 1) for a, b in edges], "src string, dst string, weight int")
