@@ -41,6 +41,11 @@ def _written(text: str) -> str:
     return text.encode().decode("latin-1").translate(BYTE_CHARACTER)
 
 
+def end_marks(texts: pa.Array) -> pa.DictionaryArray:
+    """The marks that each text ends with, if any."""
+    return pc.struct_field(pc.extract_regex(texts, f"(?P<marks>[{END_MARKS}]*)$"), "marks").dictionary_encode()
+
+
 def packed(ids: list[int]) -> bytes:
     """Ids as little-endian unsigned 32-bit integers."""
     return struct.pack(f"<{len(ids)}I", *ids)
@@ -100,12 +105,24 @@ class ByteLevelEncoder:
         starts = starts - starts[0]
         pieces = lists.flatten().dictionary_encode()
         first = pieces.take(pa.array(starts[:-1])).dictionary_decode().dictionary_encode()
-        keys = [" " + p for p in pieces.dictionary.to_pylist()]
-        ids = pa.array(self.pieces.get(keys) + self.pieces.get(first.dictionary.to_pylist()), pa.binary())
+        keys = pc.binary_join_element_wise("", pieces.dictionary, " ")
+        ids = pa.concat_arrays([self._piece_ids(keys), self._piece_ids(first.dictionary)])
         place = np.array(pieces.indices)
         place[starts[:-1]] = len(keys) + np.asarray(first.indices)
         return pc.binary_join(pa.ListArray.from_arrays(pa.array(starts), ids.take(pa.array(place))), b"")
 
+    def _piece_ids(self, pieces: pa.Array) -> pa.Array:
+        """The ids of different pieces. Letters with marks behind them are looked up apart, without a loop over pieces."""
+        bodies = pc.utf8_rtrim(pieces, END_MARKS)
+        simple = np.asarray(pc.utf8_is_alpha(pc.utf8_ltrim(bodies, " ")))
+        plain, other = np.flatnonzero(simple), np.flatnonzero(~simple)
+        body, marks = bodies.take(pa.array(plain)).dictionary_encode(), end_marks(pieces.take(pa.array(plain)))
+        body_ids = pa.array(self.bodies.get(body.dictionary.to_pylist()), pa.binary()).take(body.indices)
+        mark_ids = pa.array(self.pieces.get(marks.dictionary.to_pylist()), pa.binary()).take(marks.indices)
+        rest = pa.array(self.pieces.get(pieces.take(pa.array(other)).to_pylist()), pa.binary())
+        ids = pa.concat_arrays([pc.binary_join_element_wise(body_ids, mark_ids, b""), rest])
+        return ids.take(pa.array(np.argsort(np.concatenate([plain, other]))))
+
     def _encode_with_runs(self, text: str) -> bytes:
         pieces = CUT.split(text)
         different = list(dict.fromkeys(pieces))

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from ledgerflow.llm.byte_level import BYTE_CHARACTER, END_MARKS, model_ids, packed
+from ledgerflow.llm.byte_level import BYTE_CHARACTER, END_MARKS, end_marks, model_ids, packed
 from ledgerflow.llm.memo import Memo
 from ledgerflow.llm.words import sliced
 
@@ -27,6 +27,8 @@ WHITE_SPACE = b" \t\n\v\f\r"
 
 
 SPACE = BYTE_CHARACTER[32]
+#: Words of common Latin letters, each of which has one lower-case form.
+LATIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿ]+[{END_MARKS}]*$"
 
 
 class ForcedBoundaryEncoder:
@@ -46,6 +48,7 @@ class ForcedBoundaryEncoder:
         size = self.whole.get_vocab_size()
         self.tokens = pa.array([self.whole.id_to_token(i) or "" for i in range(size)])
         self.words = Memo(self._encode_words)
+        self.latin = Memo(self._encode_letters)
         self.inner_fragments = Memo(partial(model_ids, self.inner), 50_000)
         self.last_fragments = Memo(partial(model_ids, self.whole), 100_000)
 
@@ -107,11 +110,23 @@ class ForcedBoundaryEncoder:
                 parts.append(inner_ids[fragment])
         return out
 
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        """The ids of different words. Latin letters and the marks behind them are looked up apart, without a loop."""
+        simple = np.asarray(pc.match_substring_regex(words, LATIN_WORD))
+        plain, other = np.flatnonzero(simple), np.flatnonzero(~simple)
+        latin = words.take(pa.array(plain))
+        body, marks = pc.utf8_lower(pc.utf8_rtrim(latin, END_MARKS)).dictionary_encode(), end_marks(latin)
+        body_ids = pa.array(self.latin.get(body.dictionary.to_pylist()), pa.binary()).take(body.indices)
+        mark_ids = pa.array(self.words.get(marks.dictionary.to_pylist()), pa.binary()).take(marks.indices)
+        rest = pa.array(self.words.get(words.take(pa.array(other)).to_pylist()), pa.binary())
+        ids = pa.concat_arrays([pc.binary_join_element_wise(body_ids, mark_ids, b""), rest])
+        return ids.take(pa.array(np.argsort(np.concatenate([plain, other]))))
+
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, as little-endian unsigned 32-bit integers; none for null."""
         lists = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         words = lists.flatten().dictionary_encode()
-        ids = pa.array(self.words.get(words.dictionary.to_pylist()), pa.binary())
+        ids = self._word_ids(words.dictionary)
         starts = np.asarray(lists.offsets)
         return pc.binary_join(pa.ListArray.from_arrays(pa.array(starts - starts[0]), ids.take(words.indices)), b"")
 
