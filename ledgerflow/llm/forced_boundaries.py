@@ -50,7 +50,7 @@ class ForcedBoundaryEncoder:
         self.words = Memo(self._encode_words)
         self.latin = Memo(self._encode_letters)
         self.inner_fragments = Memo(partial(model_ids, self.inner), 50_000)
-        self.last_fragments = Memo(partial(model_ids, self.whole), 100_000)
+        self.last_fragments = Memo(partial(model_ids, self.whole), 30_000)
 
     def _byte_pairs(self, vocab: Iterable[str]) -> np.ndarray:
         """Which pairs of neighbouring bytes occur inside some token."""

@@ -22,6 +22,7 @@ from ledgerflow.session import scratch_path
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 _ROWS = 4096
+_ENCODED_BYTES = 2 << 20  # text encoded at a time, which bounds a task's memory
 _PLACE_BITS = 33  # a sequence's id is its partition and its number in there
 
 
@@ -120,7 +121,7 @@ def pack(
         own = encoder(tokenizer)
         rows = (
             (doc_id, ids + end)
-            for batch in sliced(batches)
+            for batch in sliced(batches, size=_ENCODED_BYTES)
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), own.encode(batch.column("text")).to_pylist())
         )
         return _pack_partition(rows, window, open_windows, TaskContext.get().partitionId() << _PLACE_BITS)

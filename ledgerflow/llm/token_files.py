@@ -35,7 +35,10 @@ from ledgerflow.llm.words import sliced
 MAGIC = b"TOKBLK01"
 RANK_BITS = 512
 #: Tokens after which a block is closed.
-BLOCK_TOKENS = 8_000_000
+BLOCK_TOKENS = 4_000_000
+#: Bytes of text encoded at a time, and documents read at a time: both bound a task's memory.
+ENCODED_BYTES = 2 << 20
+READ_DOCUMENTS = 500
 
 
 @dataclass(frozen=True)
@@ -74,7 +77,7 @@ class Block:
         rest, levels = np.frombuffer(b"".join(ids), "<u4"), []
         while len(rest):
             more = rest > 255
-            levels.append(Level.of((rest & 255).astype(np.uint8), more))
+            levels.append(Level.of(rest.astype(np.uint8), more))
             rest = rest[more] >> 8
         has_id = np.array([d is not None for d in doc_ids], np.uint8)
         return cls(place, np.array([d or 0 for d in doc_ids], "<i8"), has_id, ends, levels)
@@ -116,13 +119,19 @@ class Block:
             i = level.rank(i)
         return value
 
-    def tokens(self) -> np.ndarray:
-        """All ids of the block."""
-        out = np.zeros(int(self.ends[-1]) if len(self.ends) else 0, "<u4")
+    def tokens(self, start: int = 0, end: int | None = None) -> np.ndarray:
+        """The ids from place ``start`` to before ``end``, read without the others; all ids unless given."""
+        end = (int(self.ends[-1]) if len(self.ends) else 0) if end is None else end
+        out = np.zeros(end - start, "<u4")
         places = np.arange(len(out))
         for shift, level in enumerate(self.levels):
-            out[places] |= level.codes.astype("<u4") << np.uint32(8 * shift)
-            places = places[np.unpackbits(level.bitmap, count=len(level.codes), bitorder="little").astype(bool)]
+            if not len(places):
+                break
+            out[places] |= level.codes[start:end].astype("<u4") << np.uint32(8 * shift)
+            bits = np.unpackbits(level.bitmap[start >> 3 : -(-end // 8)], bitorder="little")
+            places = places[bits[start & 7 :][: end - start].astype(bool)]
+            start = level.rank(start)
+            end = start + len(places)
         return out
 
 
@@ -140,7 +149,7 @@ def write_token_files(documents: DataFrame, tokenizer: str, end_id: int, path: s
         doc_ids: list[int | None] = []
         ids: list[bytes] = []
         held = 0
-        for batch in sliced(batches):
+        for batch in sliced(batches, size=ENCODED_BYTES):
             new = [x + end for x in own.encode(batch.column("text")).to_pylist()]
             doc_ids += batch.column("doc_id").to_pylist()
             ids += new
@@ -170,19 +179,24 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
             )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder.cache_clear()  # a worker that wrote files before needs its vocabulary no more
+        pa.default_memory_pool().release_unused()
         names = ["partition", "number", "doc_id", "in_block", "ids"]
         for batch in batches:
             for content in batch.column("content"):
                 block = Block.from_bytes(content.as_py())
-                data, ends = block.tokens().tobytes(), block.ends.tolist()
+                ends = block.ends.tolist()
                 starts = [0, *ends[:-1]]
-                for i in range(0, len(ends), 2000):
-                    part = list(zip(starts[i : i + 2000], ends[i : i + 2000]))
+                for i in range(0, len(ends), READ_DOCUMENTS):
+                    part = list(zip(starts[i : i + READ_DOCUMENTS], ends[i : i + READ_DOCUMENTS]))
+                    first, last = part[0][0], part[-1][1]
+                    data = block.tokens(first, last).tobytes()
                     yield pa.record_batch(
                         [
                             pa.array([block.place[0]] * len(part)), pa.array([block.place[1]] * len(part)),
-                            pa.array(block.doc_ids[i : i + 2000], mask=block.has_id[i : i + 2000] == 0),
-                            pa.array([s for s, _ in part], pa.int64()), pa.array([data[4 * s : 4 * e] for s, e in part], pa.binary()),
+                            pa.array(block.doc_ids[i : i + READ_DOCUMENTS], mask=block.has_id[i : i + READ_DOCUMENTS] == 0),
+                            pa.array([s for s, _ in part], pa.int64()),
+                            pa.array([data[4 * (s - first) : 4 * (e - first)] for s, e in part], pa.binary()),
                         ],
                         names,
                     )

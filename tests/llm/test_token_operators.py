@@ -64,6 +64,8 @@ def test_any_token_can_be_read_alone():
     block = token_files.Block.from_bytes(token_files.Block.of((0, 0), [1, 2], [ids[:1000].tobytes(), ids[1000:].tobytes()]).to_bytes() + b"\n")
     assert block.tokens().tolist() == ids.tolist()
     assert [block.token(i) for i in range(0, 3000, 7)] == ids[::7].tolist()
+    for start, end in ((0, 0), (0, 3000), (511, 513), (1023, 2999), (3000, 3000)):
+        assert block.tokens(start, end).tolist() == ids[start:end].tolist()
 
 
 def test_packing(documents, texts):
