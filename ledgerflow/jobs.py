@@ -2,7 +2,8 @@
 
 Every job takes ``(spark, root)``, where ``root`` is the folder holding the
 tables as ``<name>.parquet`` (``chain_txs``, ``chain_blocks``,
-``topic_messages``, ``export_lines``). Jobs that write tables or topics put
+``topic_messages``, ``export_lines``, ``event_logs``, ``tx_receipts``,
+``reward_schedule``). Jobs that write tables or topics put
 them under the session's ``spark.checkpoint.dir`` and return what they wrote.
 """
 
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
-from ledgerflow.plans import addresses, blocks, calls, costs, dashboard, exports, graphs, integrity, models, topics
+from ledgerflow.plans import addresses, blocks, calls, costs, dashboard, events, exports, graphs, integrity, miners, models, topics
 from ledgerflow.session import scratch_path
 from ledgerflow.sinks.serving import BATCH_COLUMNS, ServingTable
 from ledgerflow.functions import codec
@@ -590,3 +591,40 @@ def nonce_replacements(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_gas_price_percentiles(spark: SparkSession, root: str) -> DataFrame:
     return costs.daily_gas_price_percentiles(_txs(spark, root))
+
+
+# Contract events and what miners earn.
+def token_transfers(spark: SparkSession, root: str) -> DataFrame:
+    """Write typed token transfers, and transfer events that break the standard to a quarantine table."""
+    transfers, broken = events.decode_transfers(tables.read_table(spark, root, "event_logs"))
+    out = scratch_path(spark, "token_transfers")
+    transfers.write.parquet(f"{out}/transfers")
+    broken.write.parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/transfers")
+
+
+def token_holder_balances(spark: SparkSession, root: str) -> DataFrame:
+    return events.token_holder_balances(tables.read_table(spark, root, "event_logs"), _blocks(spark, root))
+
+
+def contract_event_usage(spark: SparkSession, root: str) -> DataFrame:
+    return events.contract_event_usage(tables.read_table(spark, root, "event_logs"), _txs(spark, root))
+
+
+def miner_reward_history(spark: SparkSession, root: str) -> DataFrame:
+    receipts, schedule = (tables.read_table(spark, root, name) for name in ("tx_receipts", "reward_schedule"))
+    return miners.miner_reward_history(_blocks(spark, root), _txs(spark, root), receipts, schedule)
+
+
+def sandwich_candidates(spark: SparkSession, root: str) -> DataFrame:
+    return miners.sandwich_candidates(_txs(spark, root))
+
+
+def run_live_ingest(spark: SparkSession, root: str, max_per_trigger: int | None = None) -> DataFrame:
+    """Ingest both live topics side by side and report what landed in each serving table."""
+    base = scratch_path(spark, "live_ingest")
+    sinks = {name: ServingTable(path=f"{base}/{name}") for name in ("transactions", "blocks")}
+    ingest_jobs.ingest_both(
+        spark, _topic_source(root), sinks["transactions"], sinks["blocks"], f"{base}/checkpoints", max_per_trigger=max_per_trigger
+    )
+    return ingest_jobs.landed(spark, sinks["transactions"], sinks["blocks"])

@@ -91,6 +91,19 @@ def ingest_both(
         drain(queries)
 
 
+def landed(spark: SparkSession, tx_sink: ServingTable, block_sink: ServingTable) -> DataFrame:
+    """One row per serving table: rows, distinct hashes, rows that could not be read, and the span of event times."""
+    reports = []
+    for table, sink, time in (("transactions", tx_sink, "block_timestamp"), ("blocks", block_sink, "timestamp")):
+        rows = sink.rows(spark, schemas.schema_for(table))
+        unreadable = F.coalesce(*[F.col(c).cast("string") for c in rows.columns]).isNull()
+        reports.append(rows.agg(
+            F.lit(table).alias("table_name"), F.count("*").alias("row_count"), F.countDistinct(addr("hash")).alias("hash_count"),
+            F.count_if(unreadable).alias("unreadable_count"), F.min(time).alias("first_event_at"), F.max(time).alias("last_event_at"),
+        ))
+    return reports[0].unionByName(reports[1])
+
+
 def hash_counts(table: DataFrame) -> DataFrame:
     """Rows per decoded hash value in a serving table (NULL hash is one group)."""
     return table.groupBy("hash").agg(F.count(F.lit(1)).alias("row_count"))
