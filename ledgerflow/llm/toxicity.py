@@ -13,37 +13,53 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.words import Words, mixed, sliced, split_words
+from ledgerflow.session import scratch_path
 
 DISCOUNT = 0.75
 STEM = 5
 PASSAGE = 12
-#: Pairs seen less often than this in the sample are left to their words.
+#: Pairs seen less often than this are left to their words.
 LEAST_PAIR = 3
+#: Up to so many labels go to every task, which saves sorting all texts by their ids.
+SENT_LABELS = 1_000_000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_HALF = np.uint64(32)
+_COUNTS = ["c0", "c1", "u0", "u1"]
 
 
-def _hashes(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words and of their stems, without case and marks at the ends."""
+def _hashes(words: Words) -> np.ndarray:
+    """Hashes of the distinct words, without case and marks at the ends; the upper half is that of a word's stem."""
     plain = [w.strip(".,;:!?\"'()").lower() for w in words.distinct.to_pylist()]
     own = np.fromiter((xxhash.xxh3_64_intdigest(w) for w in plain), np.uint64, len(plain))
     stems = np.fromiter((xxhash.xxh3_64_intdigest(w[:STEM], 1) for w in plain), np.uint64, len(plain))
-    return own[words.codes], stems[words.codes]
+    return stems >> _HALF << _HALF | own >> _HALF
 
 
-def _pairs(words: Words, own: np.ndarray) -> np.ndarray:
-    """Hashes of each word with the one before it; a text's first word follows nothing."""
+def _before(words: Words, own: np.ndarray) -> np.ndarray:
+    """The hash before each word's; a text's first word follows nothing."""
     before = np.concatenate([[np.uint64(0)], own[:-1]]) if len(own) else own
     before[words.starts[:-1][words.counts > 0]] = 0
+    return before
+
+
+def _pairs(before: np.ndarray, own: np.ndarray) -> np.ndarray:
     return mixed(before * _FACTOR + own)
 
 
+def _found(table: tuple[np.ndarray, np.ndarray], wanted: np.ndarray, otherwise: np.ndarray) -> np.ndarray:
+    keys, values = table
+    if not len(keys):
+        return otherwise
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, values[at], otherwise)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """Log-likelihood ratios, toxic over ordinary, by hash; and weights that turn them into a score."""
@@ -55,13 +71,11 @@ class ToxicityModel:
 
     def ratios(self, words: Words) -> np.ndarray:
         """Each word's ratio by the longest expression that the model knows."""
-        own, stems = _hashes(words)
-        out = np.zeros(len(own))
-        for (keys, values), wanted in ((self.stems, stems), (self.words, own), (self.pairs, _pairs(words, own))):
-            if len(keys):
-                at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-                out = np.where(keys[at] == wanted, values[at], out)
-        return out
+        distinct = _hashes(words)
+        single = _found(self.stems, distinct >> _HALF, np.zeros(len(distinct)))
+        single = _found(self.words, distinct, single)
+        own = distinct[words.codes]
+        return _found(self.pairs, _pairs(_before(words, own), own), single[words.codes])
 
     def features(self, texts: pa.Array) -> np.ndarray:
         """Per text: the mean ratio, that of its most toxic passage, and the share of strongly toxic words."""
@@ -83,37 +97,61 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.features(texts) @ self.weights, -30, 30)))
 
 
-def _ratio_tables(counts: pd.DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-    """Interpolated Kneser-Ney estimates for stems, words and pairs, as sorted tables of log ratios."""
-    empty = (np.empty(0, np.uint64), np.empty(0))
-    if counts.empty:
-        return {"pairs": empty, "words": empty, "stems": empty}
-    level = dict(tuple(counts.groupby("level")))
-    words = level[1].groupby("key", as_index=False).agg({"lower": "first", "c0": "sum", "c1": "sum", "contexts": "sum"})
-    stems = words.groupby("lower", as_index=False).agg({"c0": "sum", "c1": "sum", "contexts": "sum"})
-    pairs = level.get(2, level[1].iloc[:0])
-    shared = stems.contexts / stems.contexts.sum()
-    within = words.contexts / words.lower.map(stems.set_index("lower").contexts)
-    for c in ("c0", "c1"):
-        total = max(1.0, stems[c].sum())
-        seen = max(1, (stems[c] > 0).sum())
-        stems[f"p{c}"] = (np.maximum(stems[c] - DISCOUNT, 0) + DISCOUNT * seen * shared) / total
-        seen = max(1, (words[c] > 0).sum())
-        backoff = words.lower.map(stems.set_index("lower")[f"p{c}"]) * within
-        words[f"p{c}"] = (np.maximum(words[c] - DISCOUNT, 0) + DISCOUNT * seen * backoff) / total
-        # After a given word: its count, and how many different words followed it.
-        after = pd.DataFrame({"before": pairs.before, "sum": pairs[c], "seen": pairs[c] > 0}).groupby("before").sum()
-        own = pairs.before.map(after["sum"]), pairs.before.map(after["seen"])
-        lower = pairs.lower.map(words.set_index("key")[f"p{c}"])
-        high = (np.maximum(pairs[c] - DISCOUNT, 0) + DISCOUNT * own[1] * lower) / np.maximum(own[0], 1)
-        pairs = pairs.assign(**{f"p{c}": np.where(own[0] > 0, high, lower)})
-
-    def table(frame: pd.DataFrame, key: str) -> tuple[np.ndarray, np.ndarray]:
-        keys = frame[key].to_numpy(np.int64).view(np.uint64)
-        order = np.argsort(keys)
-        return keys[order], np.log(frame.pc1 / frame.pc0).to_numpy()[order]
+def _smoothed(count: Column, seen: Column | int, total: Column | int, lower: Column) -> Column:
+    """Interpolated Kneser-Ney: what the discount takes from ``seen`` expressions goes to the ``lower`` estimate."""
+    return (F.greatest(count - DISCOUNT, F.lit(0.0)) + DISCOUNT * seen * lower) / total
 
-    return {"pairs": table(pairs, "key"), "words": table(words, "key"), "stems": table(stems, "lower")}
+
+def _ratios(counts: DataFrame, kind: str) -> DataFrame:
+    """Log ratios of all stems, words and pairs by the counts ``kind``, and how much each changes scores (``gain``)."""
+    both = [F.col(f"{kind}{c}").alias(f"n{c}") for c in (0, 1)]
+    words = counts.where("level = 0").select("word", F.shiftrightunsigned("word", 32).alias("stem"), *both, "contexts").where("n0 + n1 > 0")
+    stems = words.groupBy("stem").agg(*(F.sum(c).alias(c) for c in ("n0", "n1")), F.sum("contexts").alias("stem_contexts"))
+    seen = [F.count_if(F.col(f"n{c}") > 0) for c in (0, 1)]
+    n_words = [max(1, n) for n in words.agg(*seen).first()]
+    *n_stems, total_0, total_1, contexts = [max(1, n or 0) for n in stems.agg(*seen, F.sum("n0"), F.sum("n1"), F.sum("stem_contexts")).first()]
+    total = total_0, total_1
+
+    def finished(table: DataFrame, level: int, before: Column, word: str, name: str, lower: Column) -> DataFrame:
+        ratio = F.log(F.col(f"{name}1") / F.col(f"{name}0"))
+        gain = F.abs(ratio - lower) * (F.col("n0") / total_0 + F.col("n1") / total_1)
+        return table.select(F.lit(level).alias("level"), before.alias("before"), F.col(word).alias("word"), ratio.alias("ratio"), gain.alias("gain"))
+
+    shared = F.col("stem_contexts") / contexts
+    stems = stems.select("*", *(_smoothed(F.col(f"n{c}"), n_stems[c], total[c], shared).alias(f"stem{c}") for c in (0, 1)))
+    within = F.col("contexts") / F.col("stem_contexts")
+    words = words.join(stems.drop("n0", "n1"), "stem").select(
+        "*", *(_smoothed(F.col(f"n{c}"), n_words[c], total[c], F.col(f"stem{c}") * within).alias(f"word{c}") for c in (0, 1))
+    )
+    # After a given word: how many words, and how many different ones, followed it.
+    after = counts.where("level = 1").select("before", *(F.col(f"{x}{kind}{c}").alias(f"{y}{c}") for c in (0, 1) for x, y in (("", "sum"), ("seen_", "seen"))))
+    pairs = counts.where("level = 2").select("before", "word", *both).where("n0 + n1 > 0")
+    pairs = pairs.join(words.select("word", "word0", "word1"), "word").join(after, "before")
+    pairs = pairs.select("*", *(
+        F.when(F.col(f"sum{c}") > 0, _smoothed(F.col(f"n{c}"), F.col(f"seen{c}"), F.col(f"sum{c}"), F.col(f"word{c}")))
+        .otherwise(F.col(f"word{c}")).alias(f"pair{c}") for c in (0, 1)
+    ))
+    nothing = F.lit(0).cast("long")
+    by_stem, by_word = F.log(F.col("stem1") / F.col("stem0")), F.log(F.col("word1") / F.col("word0"))
+    return (
+        finished(stems, 0, nothing, "stem", "stem", F.lit(0.0))
+        .unionByName(finished(words.where("n0 + n1 > 1"), 1, nothing, "word", "word", by_stem))
+        .unionByName(finished(pairs, 2, F.col("before"), "word", "pair", by_word))
+    )
+
+
+def _tables(ratios: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """The ratios as sorted tables."""
+    found = ratios.drop("gain").toArrow()
+    level, before, word, ratio = (np.asarray(c) for c in found.columns)
+    tables = {}
+    for i, name in enumerate(("stems", "words", "pairs")):
+        own = level == i
+        keys = word[own].view(np.uint64)
+        keys = _pairs(before[own].view(np.uint64), keys) if name == "pairs" else keys
+        order = np.argsort(keys)
+        tables[name] = keys[order], ratio[own][order]
+    return tables
 
 
 def _fit_weights(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
@@ -131,69 +169,69 @@ def _fit_weights(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     return weights
 
 
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each pair of words occurs by class, in all texts (c) and in those that do not fit the weights (u)."""
+    for batch in sliced(batches):
+        words = split_words(batch.column("text"))
+        own = _hashes(words)[words.codes]
+        before = _before(words, own)
+        kind = np.asarray(batch.column("toxic")) + 2 * np.asarray(batch.column("held").cast(pa.int8()))
+        keys, first, place = np.unique(_pairs(before, own), return_index=True, return_inverse=True)
+        n = np.bincount(place * 4 + np.repeat(kind, words.counts), minlength=4 * len(keys)).reshape(-1, 4)
+        columns = [before[first].view(np.int64), own[first].view(np.int64), n[:, 0] + n[:, 2], n[:, 1] + n[:, 3], n[:, 0].copy(), n[:, 1].copy()]
+        yield pa.record_batch([pa.array(c) for c in columns], ["before", "word", *_COUNTS])
+
+
 def fit(documents: DataFrame, labels: DataFrame, sample: int = 10_000) -> ToxicityModel:
     """Learn from texts with a label: ``labels`` has ``doc_id`` and ``toxic`` (0 or 1).
 
-    At most ``sample`` documents of each class are used, chosen by a hash of their
-    ``doc_id``; so the model fits into every task, however many labels there are. Labels that
-    are null, or whose document is missing, are left out; without labels of both
-    classes every text scores 0.5.
+    The language models count the words of all these texts. Only the weights of the
+    score are fitted to a part of them: a quarter of each class, or about ``sample``
+    documents if that is less. Labels that are null, or whose document is missing, are left out;
+    without texts of both classes to fit the weights every text scores 0.5.
     """
-    order = F.xxhash64("doc_id")
-    usable = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    chosen = [usable.where(F.col("toxic") == c).distinct().orderBy(order, "doc_id").limit(sample) for c in (0, 1)]
-    # At most two samples of ids.
-    rows = documents.select("doc_id", "text").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")
-    for_weights = F.pmod(F.xxhash64("doc_id", F.lit("weights")), F.lit(4)) == 0
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
-            words = split_words(batch.column("text"))
-            own, stems = _hashes(words)
-            toxic = np.repeat(np.asarray(batch.column("toxic")), words.counts)
-            before = np.concatenate([[np.uint64(0)], own[:-1]]) if len(own) else own
-            before[words.starts[:-1][words.counts > 0]] = 0
-            frame = pd.DataFrame({
-                "key": _pairs(words, own).view(np.int64), "lower": own.view(np.int64), "stem": stems.view(np.int64),
-                "before": before.view(np.int64), "c0": 1 - toxic, "c1": toxic,
-            })
-            held = np.repeat(np.asarray(batch.column("held").cast(pa.int8())), words.counts)
-            frame["h0"], frame["h1"] = frame.c0 * held, frame.c1 * held
-            counts = frame.groupby(["key", "lower", "stem", "before"], as_index=False).sum()
-            yield pa.RecordBatch.from_pandas(counts.astype("int64"), preserve_index=False)
-
-    classes = ["c0", "c1", "h0", "h1"]  # all texts by class, and those that fit the weights
-    sums = [F.sum(c).alias(c) for c in classes]
-    counted = ", ".join(f"{c} long" for c in ("key", "lower", "stem", "before", *classes))
-    pairs = rows.withColumn("held", for_weights).mapInArrow(count, counted).groupBy("key", "lower", "stem", "before").agg(*sums).persist()
-    # A word's contexts are the different words before it, in either class.
-    words = pairs.groupBy(F.col("lower").alias("key"), F.col("stem").alias("lower")).agg(*sums, F.count("*").alias("contexts"))
-    nothing = F.lit(0).cast("long")
-    often = pairs.where(F.col("c0") + F.col("c1") >= LEAST_PAIR).select(
-        F.lit(2).alias("level"), "key", "lower", "before", *classes, nothing.alias("contexts")
-    )
-    # Words seen once count together, for the sake of their stems.
-    one = F.col("c0") + F.col("c1") == 1
-    words = words.groupBy(F.when(one, F.col("lower")).otherwise(F.col("key")).alias("key"), "lower").agg(
-        *sums, F.sum("contexts").alias("contexts")
+    spark = documents.sparkSession
+    path = scratch_path(spark, "toxicity")
+    usable = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic")).distinct()
+    usable.join(documents.select("doc_id"), "doc_id", "left_semi").write.parquet(f"{path}/labels")
+    usable = spark.read.schema("doc_id long, toxic int").parquet(f"{path}/labels")
+
+    # Hashes are spread evenly over all longs. The lowest of a class fit the weights.
+    place = F.xxhash64("doc_id", F.lit("weights"))
+    held = F.lit(False)
+    classes = usable.groupBy("toxic").agg(F.count("*").alias("n")).collect()
+    for r in classes:
+        bar = int((2 * min(0.25, sample / r.n) - 1) * 2**63)
+        held |= (F.col("toxic") == r.toxic) & (place <= bar)
+    usable = usable.withColumn("held", held)
+    few = sum(r.n for r in classes) <= SENT_LABELS
+    rows = documents.select("doc_id", "text").join(F.broadcast(usable) if few else usable, "doc_id")
+
+    pairs = rows.select("text", "toxic", "held").mapInArrow(_count_pairs, ", ".join(f"{c} long" for c in ("before", "word", *_COUNTS)))
+    pairs = pairs.groupBy("before", "word").agg(*(F.sum(c).alias(c) for c in _COUNTS))
+    # Level 0 sums up each word, level 1 what follows each word, and level 2 has the pairs themselves.
+    level = F.explode(F.array(*map(F.lit, range(3)))).alias("level")
+    counts = pairs.select("*", level).where((F.col("level") == 0) | (F.col("c0") + F.col("c1") >= LEAST_PAIR))
+    counts = counts.groupBy("level", F.expr("if(level = 0, null, before)").alias("before"), F.expr("if(level = 1, null, word)").alias("word")).agg(
+        *(F.sum(c).alias(c) for c in _COUNTS), *(F.count_if(F.col(c) > 0).alias(f"seen_{c}") for c in _COUNTS), F.count("*").alias("contexts")
     )
-    words = words.select(F.lit(1).alias("level"), "key", "lower", nothing.alias("before"), *classes, "contexts")
-    counts = words.unionByName(often).toArrow().to_pandas()
-    pairs.unpersist()
+    # Words followed less often than that are in no pair of level 2.
+    counts.where((F.col("level") != 1) | (F.col("c0") + F.col("c1") >= LEAST_PAIR)).write.parquet(f"{path}/counts")
+    counts = spark.read.schema(counts.schema).parquet(f"{path}/counts")
     # The weights are fitted to texts that their language models have not seen; the final models know all texts.
-    others = counts.assign(c0=counts.c0 - counts.h0, c1=counts.c1 - counts.h1)
-    model = ToxicityModel(**_ratio_tables(others[others.c0 + others.c1 > 0]), weights=np.zeros(4))
+    model = ToxicityModel(**_tables(_ratios(counts, "u")), weights=np.zeros(4))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             columns = [pa.array(c) for c in model.features(batch.column("text")).T.copy()]
             yield pa.record_batch([*columns, batch.column("toxic")], ["one", "mean", "passage", "word", "toxic"])
 
-    held = rows.where(for_weights).mapInArrow(measure, "one double, mean double, passage double, word double, toxic int").toArrow().to_pandas()
-    if held.toxic.nunique() < 2:
+    fitted = rows.where(F.col("held")).select("text", "toxic").mapInArrow(measure, "one double, mean double, passage double, word double, toxic int")
+    fitted = fitted.toArrow().to_pandas()
+    if fitted.toxic.nunique() < 2:
         return model
-    weights = _fit_weights(held[["one", "mean", "passage", "word"]].to_numpy(), held.toxic.to_numpy())
-    return ToxicityModel(**_ratio_tables(counts), weights=weights)
+    weights = _fit_weights(fitted[["one", "mean", "passage", "word"]].to_numpy(), fitted.toxic.to_numpy())
+    return ToxicityModel(**_tables(_ratios(counts, "c")), weights=weights)
 
 
 def score(documents: DataFrame, model: ToxicityModel, name: str = "score") -> DataFrame:

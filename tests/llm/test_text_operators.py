@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerflow.llm import near_duplicates, repeated_phrases, repetition, top_k, toxicity, url_filter
@@ -138,6 +139,18 @@ def test_toxicity_is_learned(spark):
     assert {r.score for r in nothing.collect()} == {0.5}
 
 
+def test_toxic_words_outside_the_sample(spark):
+    rng = random.Random(6)
+    texts = [" ".join(rng.choices([f"word{i}" for i in range(200)], k=30)) for _ in range(600)]
+    for i in range(0, 600, 2):
+        texts[i] += f" {i // 2 % 30:02d}nasty"  # made-up stand-ins for insults, each in ten texts
+    documents = frame(spark, texts)
+    known = spark.createDataFrame([(i, int(i % 2 == 0)) for i in range(600)], "doc_id long, toxic int")
+    model = toxicity.fit(documents, known, sample=10)
+    scores = model.scores(pa.array([f"word1 word2 word3 {i:02d}nasty word4" for i in range(30)]))
+    assert min(scores) > 0.5 > max(model.scores(pa.array(["word1 word2 word3 word4", "word9 word8 word7"])))
+
+
 def test_empty_tables(spark):
     empty = frame(spark, [""]).where("false")
     assert repeated_phrases.remove_repeated_passages(empty).count() == 0
