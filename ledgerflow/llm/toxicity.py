@@ -211,7 +211,7 @@ def fit(documents: DataFrame, labels: DataFrame, sample: int = 10_000) -> Toxici
     pairs = pairs.groupBy("before", "word").agg(*(F.sum(c).alias(c) for c in _COUNTS))
     # Level 0 sums up each word, level 1 what follows each word, and level 2 has the pairs themselves.
     level = F.explode(F.array(*map(F.lit, range(3)))).alias("level")
-    counts = pairs.select("*", level).where((F.col("level") == 0) | (F.col("c0") + F.col("c1") >= LEAST_PAIR))
+    counts = pairs.select("*", level).where((F.col("level") < 2) | (F.col("c0") + F.col("c1") >= LEAST_PAIR))
     counts = counts.groupBy("level", F.expr("if(level = 0, null, before)").alias("before"), F.expr("if(level = 1, null, word)").alias("word")).agg(
         *(F.sum(c).alias(c) for c in _COUNTS), *(F.count_if(F.col(c) > 0).alias(f"seen_{c}") for c in _COUNTS), F.count("*").alias("contexts")
     )

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 
 from ledgerflow.llm import near_duplicates, repeated_phrases, repetition, top_k, toxicity, url_filter
+from ledgerflow.llm.words import split_words
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 ODD = [None, "", " \n\t ", "one", "É é  x", "a " * 5000]
@@ -151,6 +152,35 @@ def test_toxic_words_outside_the_sample(spark):
     assert min(scores) > 0.5 > max(model.scores(pa.array(["word1 word2 word3 word4", "word9 word8 word7"])))
 
 
+def test_pairs_are_smoothed_by_all_pairs(spark):
+    rng = random.Random(7)
+    texts = [" ".join(rng.choices([f"w{i}" for i in range(12)] + [f"rare{i}" for i in range(300)], [20] * 12 + [1] * 300, k=40)) for _ in range(40)]
+    known = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, toxic int")
+    model = toxicity.fit(frame(spark, texts), known)
+    pairs = [Counter(p for t in texts[c::2] for p in zip(["", *t.split()], t.split())) for c in (0, 1)]
+    contexts = Counter(word for _, word in pairs[0] | pairs[1])
+    stems, by_stem = Counter(), [Counter(), Counter()]
+    for word, n in contexts.items():
+        stems[word[:5]] += n
+    words = [Counter(), Counter()]
+    for c in (0, 1):
+        for (_, word), n in pairs[c].items():
+            words[c][word] += n
+            by_stem[c][word[:5]] += n
+
+    def chance(c, before, word):
+        total, stem = sum(words[c].values()), word[:5]
+        low = (max(by_stem[c][stem] - 0.75, 0) + 0.75 * len(by_stem[c]) * stems[stem] / sum(stems.values())) / total
+        low = (max(words[c][word] - 0.75, 0) + 0.75 * len(words[c]) * low * contexts[word] / stems[stem]) / total
+        after = [n for (b, _), n in pairs[c].items() if b == before]
+        return (max(pairs[c][before, word] - 0.75, 0) + 0.75 * len(after) * low) / sum(after) if after else low
+
+    often = [(b, w) for (b, w), n in (pairs[0] + pairs[1]).items() if b and n >= toxicity.LEAST_PAIR]
+    ratios = model.ratios(split_words(pa.array([" ".join(p) for p in often])))[1::2]
+    assert len(often) > 50
+    assert ratios == pytest.approx([np.log(chance(1, *p) / chance(0, *p)) for p in often])
+
+
 def test_empty_tables(spark):
     empty = frame(spark, [""]).where("false")
     assert repeated_phrases.remove_repeated_passages(empty).count() == 0
