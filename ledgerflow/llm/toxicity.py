@@ -26,6 +26,8 @@ STEM = 5
 PASSAGE = 12
 #: Pairs seen less often than this are left to their words.
 LEAST_PAIR = 3
+#: A model holds at most so many expressions, of 16 bytes each: those that change scores most.
+MOST_ENTRIES = 1 << 22
 #: Up to so many labels go to every task, which saves sorting all texts by their ids.
 SENT_LABELS = 1_000_000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -140,9 +142,16 @@ def _ratios(counts: DataFrame, kind: str) -> DataFrame:
     )
 
 
-def _tables(ratios: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-    """The ratios as sorted tables."""
-    found = ratios.drop("gain").toArrow()
+def _tables(ratios: DataFrame, most: int) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """At most ``most`` of the ratios, those of the largest gain, as sorted tables."""
+    step = F.floor(F.log2(F.greatest("gain", F.lit(1e-30))) * 16)
+    ratios = ratios.select("level", "before", "word", "ratio", step.alias("step")).persist()
+    # A few thousand steps at most.
+    steps = sorted(ratios.groupBy("step").count().collect(), reverse=True)
+    taken = np.cumsum([n for _, n in steps]) <= most
+    least = min((r.step for r, fits in zip(steps, taken) if fits), default=0)
+    found = ratios.where(F.col("step") >= least).drop("step").toArrow() if taken.any() else ratios.drop("step").limit(0).toArrow()
+    ratios.unpersist()
     level, before, word, ratio = (np.asarray(c) for c in found.columns)
     tables = {}
     for i, name in enumerate(("stems", "words", "pairs")):
@@ -182,12 +191,13 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(c) for c in columns], ["before", "word", *_COUNTS])
 
 
-def fit(documents: DataFrame, labels: DataFrame, sample: int = 10_000) -> ToxicityModel:
+def fit(documents: DataFrame, labels: DataFrame, sample: int = 10_000, most: int = MOST_ENTRIES) -> ToxicityModel:
     """Learn from texts with a label: ``labels`` has ``doc_id`` and ``toxic`` (0 or 1).
 
     The language models count the words of all these texts. Only the weights of the
     score are fitted to a part of them: a quarter of each class, or about ``sample``
-    documents if that is less. Labels that are null, or whose document is missing, are left out;
+    documents if that is less. The model holds at most ``most`` expressions, so it fits
+    into every task. Labels that are null, or whose document is missing, are left out;
     without texts of both classes to fit the weights every text scores 0.5.
     """
     spark = documents.sparkSession
@@ -219,7 +229,7 @@ def fit(documents: DataFrame, labels: DataFrame, sample: int = 10_000) -> Toxici
     counts.where((F.col("level") != 1) | (F.col("c0") + F.col("c1") >= LEAST_PAIR)).write.parquet(f"{path}/counts")
     counts = spark.read.schema(counts.schema).parquet(f"{path}/counts")
     # The weights are fitted to texts that their language models have not seen; the final models know all texts.
-    model = ToxicityModel(**_tables(_ratios(counts, "u")), weights=np.zeros(4))
+    model = ToxicityModel(**_tables(_ratios(counts, "u"), most), weights=np.zeros(4))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
@@ -231,7 +241,7 @@ def fit(documents: DataFrame, labels: DataFrame, sample: int = 10_000) -> Toxici
     if fitted.toxic.nunique() < 2:
         return model
     weights = _fit_weights(fitted[["one", "mean", "passage", "word"]].to_numpy(), fitted.toxic.to_numpy())
-    return ToxicityModel(**_tables(_ratios(counts, "c")), weights=weights)
+    return ToxicityModel(**_tables(_ratios(counts, "c"), most), weights=weights)
 
 
 def score(documents: DataFrame, model: ToxicityModel, name: str = "score") -> DataFrame:

@@ -181,6 +181,15 @@ def test_pairs_are_smoothed_by_all_pairs(spark):
     assert ratios == pytest.approx([np.log(chance(1, *p) / chance(0, *p)) for p in often])
 
 
+def test_toxicity_model_is_bounded(spark):
+    texts = [f"word{i % 50} word{i % 7} " + "nastyword " * (i % 2) + f"word{i % 11}" for i in range(200)]  # a stand-in for an insult
+    known = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, toxic int")
+    model = toxicity.fit(frame(spark, texts), known, most=20)
+    assert 0 < sum(len(keys) for keys, _ in (model.stems, model.words, model.pairs)) <= 20
+    toxic, ordinary = model.scores(pa.array(["word1 nastyword word2", "word1 word2"]))
+    assert toxic > 0.5 > ordinary
+
+
 def test_empty_tables(spark):
     empty = frame(spark, [""]).where("false")
     assert repeated_phrases.remove_repeated_passages(empty).count() == 0
