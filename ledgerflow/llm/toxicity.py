@@ -198,7 +198,7 @@ def fit(documents: DataFrame, labels: DataFrame, sample: int = 10_000, most: int
     score are fitted to a part of them: a quarter of each class, or about ``sample``
     documents if that is less. The model holds at most ``most`` expressions, so it fits
     into every task. Labels that are null, or whose document is missing, are left out;
-    without texts of both classes to fit the weights every text scores 0.5.
+    unless both classes have two labels or more every text scores 0.5.
     """
     spark = documents.sparkSession
     path = scratch_path(spark, "toxicity")
@@ -206,13 +206,13 @@ def fit(documents: DataFrame, labels: DataFrame, sample: int = 10_000, most: int
     usable.join(documents.select("doc_id"), "doc_id", "left_semi").write.parquet(f"{path}/labels")
     usable = spark.read.schema("doc_id long, toxic int").parquet(f"{path}/labels")
 
-    # Hashes are spread evenly over all longs. The lowest of a class fit the weights.
+    # Hashes are spread evenly over all longs. The lowest of a class fit the weights, one at least, and never all.
     place = F.xxhash64("doc_id", F.lit("weights"))
     held = F.lit(False)
-    classes = usable.groupBy("toxic").agg(F.count("*").alias("n")).collect()
+    classes = usable.groupBy("toxic").agg(F.count("*").alias("n"), F.min(place).alias("low"), F.max(place).alias("high")).collect()
     for r in classes:
-        bar = int((2 * min(0.25, sample / r.n) - 1) * 2**63)
-        held |= (F.col("toxic") == r.toxic) & (place <= bar)
+        bar = max(r.low, int((2 * min(0.25, sample / r.n) - 1) * 2**63))
+        held |= (F.col("toxic") == r.toxic) & (place <= bar) & (place < r.high)
     usable = usable.withColumn("held", held)
     few = sum(r.n for r in classes) <= SENT_LABELS
     rows = documents.select("doc_id", "text").join(F.broadcast(usable) if few else usable, "doc_id")

@@ -190,6 +190,16 @@ def test_toxicity_model_is_bounded(spark):
     assert toxic > 0.5 > ordinary
 
 
+def test_two_toxic_labels_are_enough(spark):
+    texts = [f"word{i % 5} word{i % 7} word{i % 3}" + " nastyword" * (i % 20 == 0) for i in range(120)]  # a stand-in for an insult
+    documents = frame(spark, texts)
+    for first in (0, 40, 80):
+        toxic = (first, first + 20)
+        known = spark.createDataFrame([(i, int(i in toxic)) for i in range(120) if i % 20 or i in toxic], "doc_id long, toxic int")
+        insult, ordinary = toxicity.fit(documents, known).scores(pa.array(["word1 nastyword", "word1 word2"]))
+        assert insult > 0.5 and insult > ordinary
+
+
 def test_empty_tables(spark):
     empty = frame(spark, [""]).where("false")
     assert repeated_phrases.remove_repeated_passages(empty).count() == 0
