@@ -118,22 +118,20 @@ class RepetitionRules:
     A text fails the base rules with fewer than ``least_words`` words, or with more than
     ``most_repeated`` percent of them inside repeated passages of ``window`` words or
     more. It is also not kept if a single passage of more than ``longest_passage`` words
-    repeats that makes up over ``longest_share`` percent of the text.
+    repeats, however small a part of a long text that is.
     """
 
     window: int = 8
     least_words: int = 20
     most_repeated: int = 30
     longest_passage: int = 100
-    longest_share: int = 15
 
     def judge(self, texts: pa.Array) -> dict[str, np.ndarray]:
         """The figures of every text, with ``base_failed`` and ``kept``."""
         own = measure(texts, self.window)
         n, longest = own["n_words"], own["longest_repeat"]
         failed = (n < self.least_words) | (100 * own["n_repeat_words"] > self.most_repeated * n)
-        too_long = (longest > self.longest_passage) & (100 * longest > self.longest_share * n)
-        return own | {"base_failed": failed, "kept": ~failed & ~too_long}
+        return own | {"base_failed": failed, "kept": ~failed & (longest <= self.longest_passage)}
 
 
 def judge_repetition(documents: DataFrame, rules: RepetitionRules = RepetitionRules()) -> DataFrame:

@@ -82,6 +82,16 @@ def test_repetition_figures(spark):
         assert row.base_failed == (len(words) < 20 or 100 * len(inside) > 30 * len(words))
 
 
+def test_long_passage_in_long_text(spark):
+    words = [f"w{i}" for i in range(10_000)]
+    passage = words[1000:2400]
+    texts = [" ".join(words), " ".join(words[:8600] + passage), " ".join(words + passage[:100]), " ".join(words + passage[:101])]
+    rows = repetition.judge_repetition(frame(spark, texts)).where("doc_id is not null").orderBy("doc_id").collect()
+    assert [r.longest_repeat for r in rows] == [0, 1400, 100, 101]
+    assert not any(r.base_failed for r in rows)
+    assert [r.kept for r in rows] == [True, False, True, False]
+
+
 @pytest.mark.parametrize("spread", [1, 40])
 def test_top_k(spark, spread):
     rng = np.random.default_rng(spread)
