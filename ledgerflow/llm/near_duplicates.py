@@ -234,6 +234,18 @@ def find_near_duplicates(documents: DataFrame, shingle: int = 5, threshold: floa
 
 
 def drop_near_duplicates(documents: DataFrame, shingle: int = 5, threshold: float = 0.8) -> DataFrame:
-    """The rows of ``documents``, with all their columns, of which one of each group of near-duplicates is left."""
+    """The rows of ``documents``, with all their columns, of which one of each group of near-duplicates is left.
+
+    Of rows with equal texts one is left even if they repeat a ``doc_id`` or have none.
+    Texts without words are no copies of each other; only rows that also share their
+    ``doc_id`` are.
+    """
     found = find_near_duplicates(documents, shingle, threshold)
-    return documents.join(found.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti")
+    kept = documents.join(found.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(documents.columns)
+    # Two independent hashes stand for a text, so that long texts are not sorted.
+    texts = [F.xxhash64("text").alias("hash_1"), F.xxhash64(F.lit(1), "text").alias("hash_2")]
+    wordless = ~F.coalesce(F.col("text").rlike(r"[^ \x09-\x0d]"), F.lit(False))
+    own = F.when(wordless, F.col("doc_id")).alias("own")
+    # A row with a doc_id goes before one without.
+    row = F.max_by(F.struct("*"), F.col("doc_id").isNotNull()).alias("row")
+    return kept.groupBy(*texts, own).agg(row).select("row.*")

@@ -68,6 +68,18 @@ def test_near_duplicates(spark):
     }
 
 
+def test_one_of_repeated_rows_is_left(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(50)) for name in "abcd"]
+    rows = [(1, texts[0]), (1, texts[0]), (None, texts[1]), (None, texts[1]), (2, texts[2]), (None, texts[2]), (3, texts[3]), (4, ""), (5, ""), (5, "")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    left = near_duplicates.drop_near_duplicates(documents)
+    assert left.columns == documents.columns
+    expected = {(1, texts[0]), (None, texts[1]), (2, texts[2]), (3, texts[3]), (4, ""), (5, "")}
+    assert Counter(map(tuple, left.collect())) == Counter(expected)
+    cut = repeated_phrases.remove_repeated_passages(left, keep_unchanged=True).collect()
+    assert Counter(r.text for r in cut) == Counter(text for _, text in expected)
+
+
 def test_repetition_figures(spark):
     texts = [*made_up_texts(), "same line\nsame line\n\nother", " ".join(map(str, range(40))) + " x " + " ".join(map(str, range(40)))]
     for row in repetition.judge_repetition(frame(spark, texts)).where("doc_id is not null").collect():
