@@ -7,7 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import forced_boundaries, near_duplicates, packing, repeated_phrases, repetition, token_counts, token_files, top_k, toxicity, url_filter
+from ledgerflow.llm import (
+    bin_completion, filter_audit, forced_boundaries, near_duplicates, packing, repeated_phrases, repetition, token_counts, token_files, top_k,
+    toxicity, url_filter,
+)
 from ledgerflow.session import scratch_path
 from ledgerflow.sources.tables import read_table
 
@@ -55,6 +58,17 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def whole_documents_packed(spark: SparkSession, root: str) -> DataFrame:
+    """All documents in as few sequences of at most 2048 tokens as a search finds, cut only where they are longer: one row for each piece."""
+    pieces = bin_completion.pack_whole(read_table(spark, root, "documents"), tokenizer_path("byte_bpe_50k.json"))
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def document_filter_audit(spark: SparkSession, root: str) -> DataFrame:
+    """What five filters remove from each source, in every order in which they can run."""
+    return filter_audit.audit_filters(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
 def document_repetition(spark: SparkSession, root: str) -> DataFrame:
     """Repetition figures of every document, and whether it is kept."""
     return repetition.judge_repetition(read_table(spark, root, "documents"))
