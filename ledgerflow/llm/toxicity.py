@@ -30,6 +30,8 @@ LEAST_PAIR = 3
 MOST_ENTRIES = 1 << 22
 #: Up to so many labels go to every task, which saves sorting all texts by their ids.
 SENT_LABELS = 1_000_000
+#: Bytes of text scored at a time, beside a task's copy of the model.
+SCORED_BYTES = 2 << 20
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _HALF = np.uint64(32)
 _COUNTS = ["c0", "c1", "u0", "u1"]
@@ -44,8 +46,8 @@ def _hashes(words: Words) -> np.ndarray:
 
 
 def _before(words: Words, own: np.ndarray) -> np.ndarray:
-    """The hash before each word's; a text's first word follows nothing."""
-    before = np.concatenate([[np.uint64(0)], own[:-1]]) if len(own) else own
+    """40 bits of the hash before each word's, which keeps counts of pairs small; a text's first word follows nothing."""
+    before = np.concatenate([[np.uint64(0)], mixed(own[:-1]) >> np.uint64(24)]) if len(own) else own
     before[words.starts[:-1][words.counts > 0]] = 0
     return before
 
@@ -149,20 +151,31 @@ def _tables(ratios: DataFrame, most: int) -> dict[str, tuple[np.ndarray, np.ndar
     # A few thousand steps at most.
     steps = sorted(ratios.groupBy("step").count().collect(), reverse=True)
     taken = np.cumsum([n for _, n in steps]) <= most
-    least = min((r.step for r, fits in zip(steps, taken) if fits), default=0)
-    found = ratios.where(F.col("step") >= least).drop("step").toArrow() if taken.any() else ratios.drop("step").limit(0).toArrow()
-    ratios.unpersist()
-    level, before, word, ratio = (np.asarray(c) for c in found.columns)
+    least = min((r.step for r, fits in zip(steps, taken) if fits), default=None)
+    found = ratios.where(F.col("step") >= least)
     tables = {}
-    for i, name in enumerate(("stems", "words", "pairs")):
-        own = level == i
-        keys = word[own].view(np.uint64)
-        keys = _pairs(before[own].view(np.uint64), keys) if name == "pairs" else keys
+    for level, name in enumerate(("stems", "words", "pairs")):
+        # One level at a time, and only what the tables hold: the driver has no room for more.
+        own = found.where(F.col("level") == level).select("before", "word", "ratio").mapInArrow(_keyed_pairs if name == "pairs" else _keyed, "key long, ratio float")
+        own = own.toArrow()
+        keys = own.column("key").to_numpy().view(np.uint64)
         order = np.argsort(keys)
-        tables[name] = keys[order], ratio[own][order]
+        tables[name] = keys[order], own.column("ratio").to_numpy()[order]
+    ratios.unpersist()
     return tables
 
 
+def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.record_batch([batch.column("word"), batch.column("ratio").cast(pa.float32())], ["key", "ratio"])
+
+
+def _keyed_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        before, word = (np.asarray(batch.column(c)).view(np.uint64) for c in ("before", "word"))
+        yield pa.record_batch([pa.array(_pairs(before, word).view(np.int64)), batch.column("ratio").cast(pa.float32())], ["key", "ratio"])
+
+
 def _fit_weights(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Logistic regression by Newton's method, with a small penalty; both classes weigh the same."""
     weights = np.zeros(features.shape[1])
@@ -219,12 +232,13 @@ def fit(documents: DataFrame, labels: DataFrame, sample: int = 10_000, most: int
 
     pairs = rows.select("text", "toxic", "held").mapInArrow(_count_pairs, ", ".join(f"{c} long" for c in ("before", "word", *_COUNTS)))
     pairs = pairs.groupBy("before", "word").agg(*(F.sum(c).alias(c) for c in _COUNTS))
-    # Level 0 sums up each word, level 1 what follows each word, and level 2 has the pairs themselves.
-    level = F.explode(F.array(*map(F.lit, range(3)))).alias("level")
-    counts = pairs.select("*", level).where((F.col("level") < 2) | (F.col("c0") + F.col("c1") >= LEAST_PAIR))
-    counts = counts.groupBy("level", F.expr("if(level = 0, null, before)").alias("before"), F.expr("if(level = 1, null, word)").alias("word")).agg(
-        *(F.sum(c).alias(c) for c in _COUNTS), *(F.count_if(F.col(c) > 0).alias(f"seen_{c}") for c in _COUNTS), F.count("*").alias("contexts")
-    )
+    # Level 0 sums up each word, level 1 what follows each word, and level 2 has the pairs themselves, which are not shuffled again.
+    seen = [f"seen_{c}" for c in _COUNTS]
+    counts = pairs.select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("level")).groupBy(
+        "level", F.expr("if(level = 0, null, before)").alias("before"), F.expr("if(level = 1, null, word)").alias("word")
+    ).agg(*(F.sum(c).alias(c) for c in _COUNTS), *(F.count_if(F.col(c) > 0).alias(s) for c, s in zip(_COUNTS, seen)), F.count("*").alias("contexts"))
+    frequent = pairs.where(F.col("c0") + F.col("c1") >= LEAST_PAIR).withColumn("level", F.lit(2))
+    counts = counts.unionByName(frequent, allowMissingColumns=True)
     # Words followed less often than that are in no pair of level 2.
     counts.where((F.col("level") != 1) | (F.col("c0") + F.col("c1") >= LEAST_PAIR)).write.parquet(f"{path}/counts")
     counts = spark.read.schema(counts.schema).parquet(f"{path}/counts")
@@ -232,7 +246,7 @@ def fit(documents: DataFrame, labels: DataFrame, sample: int = 10_000, most: int
     model = ToxicityModel(**_tables(_ratios(counts, "u"), most), weights=np.zeros(4))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
+        for batch in sliced(batches, size=SCORED_BYTES):
             columns = [pa.array(c) for c in model.features(batch.column("text")).T.copy()]
             yield pa.record_batch([*columns, batch.column("toxic")], ["one", "mean", "passage", "word", "toxic"])
 
@@ -240,6 +254,7 @@ def fit(documents: DataFrame, labels: DataFrame, sample: int = 10_000, most: int
     fitted = fitted.toArrow().to_pandas()
     if fitted.toxic.nunique() < 2:
         return model
+    del model, measure  # the driver does not hold two models at a time
     weights = _fit_weights(fitted[["one", "mean", "passage", "word"]].to_numpy(), fitted.toxic.to_numpy())
     return ToxicityModel(**_tables(_ratios(counts, "c"), most), weights=weights)
 
@@ -253,7 +268,7 @@ def score(documents: DataFrame, model: ToxicityModel, name: str = "score") -> Da
     kept = documents.drop(name).select(F.struct("*").alias("document"), "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
+        for batch in sliced(batches, size=SCORED_BYTES):
             yield pa.record_batch([batch.column("document"), pa.array(model.scores(batch.column("text")))], ["document", "score"])
 
     schema = kept.select("document", F.lit(0.0).alias("score")).schema
