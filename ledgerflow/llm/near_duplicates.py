@@ -38,6 +38,8 @@ SMALL_SET = 64
 #: Members of a candidate group that one row holds, and about how many shingles of theirs.
 BLOCK = 512
 BLOCK_SHINGLES = 1_000_000
+#: Up to so many candidates' ids go to every task.
+SENT_IDS = 2_000_000
 
 
 def _probe_order() -> np.ndarray:
@@ -71,19 +73,18 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     return ((64 - np.minimum(exponent, 64)).astype(np.uint16) << np.uint16(_MANTISSA_BITS)) | kept
 
 
-def chance_agreement(n: float, m: float) -> float:
+def chance_agreement(n: np.ndarray | float, m: np.ndarray | float) -> np.ndarray | float:
     """How often registers of unrelated sets of ``n`` and ``m`` shingles agree."""
-    a, b = max(n / REGISTERS, 1.0), max(m / REGISTERS, 1.0)
+    a, b = np.maximum(n / REGISTERS, 1.0), np.maximum(m / REGISTERS, 1.0)
     total = 0.0
     for zeros in range(60):
         low, high = 2.0 ** -(zeros + 1), 2.0**-zeros
         # Both smallest values fall into one of the equal cells of this range.
-        total += (high - low) / (1 << _MANTISSA_BITS) * a * b * (math.exp(-(a + b) * low) - math.exp(-(a + b) * high)) / (a + b)
-    return min(total, 0.5)
+        total += (high - low) / (1 << _MANTISSA_BITS) * a * b * (np.exp(-(a + b) * low) - np.exp(-(a + b) * high)) / (a + b)
+    return np.minimum(total, 0.5)
 
 
-def _may_be_similar(agreeing: np.ndarray, n: int, sizes: np.ndarray, threshold: float) -> np.ndarray:
-    chance = chance_agreement(n, float(np.median(sizes)))
+def _may_be_similar(agreeing: np.ndarray, n: np.ndarray | int, sizes: np.ndarray, chance: np.ndarray | float, threshold: float) -> np.ndarray:
     similarity = (agreeing / REGISTERS - chance) / (1 - chance)
     slack = DEVIATIONS * math.sqrt(threshold * (1 - threshold) / REGISTERS)
     by_size = np.minimum(n, sizes) >= threshold * np.maximum(n, sizes)
@@ -110,12 +111,28 @@ def _joining_links(own: list[dict], other: list[dict] | None, threshold: float)
         rows = first + np.flatnonzero(labels[first:] != labels[i])
         if len(rows):
             agreeing = (registers[rows] == registers[i]).sum(1)
-            for j in rows[_may_be_similar(agreeing, member["n"], sizes[rows], threshold)].tolist():
+            chance = chance_agreement(member["n"], float(np.median(sizes[rows])))
+            for j in rows[_may_be_similar(agreeing, member["n"], sizes[rows], chance, threshold)].tolist():
                 if labels[i] != labels[j] and _reaches(member["shingles"], members[j]["shingles"], round(threshold * 100)):
                     labels[labels == labels[j]] = labels[i]
                     yield member["id"], members[j]["id"]
 
 
+def _estimated(pairs: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose registers leave it open that they reach the threshold."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, REGISTERS) for c in ("left", "right"))
+            n, m = (np.asarray(batch.column(c)) for c in ("n", "m"))
+            similar = _may_be_similar((left == right).sum(1), n, m, chance_agreement(n, m), threshold)
+            yield batch.select(["a", "b"]).filter(pa.array(similar))
+
+    rows = pairs.join(classes.select(F.col("id").alias("a"), "n", F.col("registers").alias("left")), "a")
+    rows = rows.join(classes.select(F.col("id").alias("b"), F.col("n").alias("m"), F.col("registers").alias("right")), "b")
+    return rows.select("a", "b", "n", "m", "left", "right").mapInArrow(run, "a long, b long")
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Those of ``pairs`` (a, b) whose full sets reach the threshold."""
     percent = round(threshold * 100)
@@ -188,8 +205,11 @@ def find_near_duplicates(documents: DataFrame, shingle: int = 5, threshold: floa
             own = pa.array([s.tobytes() for s in shingle_sets(batch.column("text"), shingle)], pa.binary())
             yield pa.record_batch([batch.column("doc_id"), own], ["id", "shingles"])
 
-    popular = groups.groupBy("id").agg(F.sum("members").alias("met"))
-    texts = documents.select("doc_id", "text").join(popular.select(F.col("id").alias("doc_id")), "doc_id")
+    groups.groupBy("id").agg(F.sum("members").alias("met")).write.parquet(f"{path}/popular")
+    popular = spark.read.schema("id long, met long").parquet(f"{path}/popular")
+    wanted = popular.select(F.col("id").alias("doc_id"))
+    # Texts are many times larger than ids, so they stay where they are while the ids fit into every task.
+    texts = documents.select("doc_id", "text").join(F.broadcast(wanted) if wanted.count() <= SENT_IDS else wanted, "doc_id")
     texts.mapInArrow(shingles_of, "id long, shingles binary").write.parquet(f"{path}/sets")
     # Rows that repeat a doc_id would repeat its pairs.
     sets = spark.read.schema("id long, shingles binary").parquet(f"{path}/sets")
@@ -197,7 +217,7 @@ def find_near_duplicates(documents: DataFrame, shingle: int = 5, threshold: floa
     leaders = groups.join(popular, "id").groupBy("band").agg(F.max(F.struct("met", (-F.col("id")).alias("id"))).alias("top"))
     pairs = groups.join(leaders.select("band", (-F.col("top.id")).alias("leader"), F.col("top.met").alias("met")), "band")
     tested = pairs.where("id != leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
-    _confirmed(tested, sets, threshold).write.parquet(f"{path}/led")
+    _confirmed(_estimated(tested, classes, threshold), sets, threshold).write.parquet(f"{path}/led")
     led = spark.read.schema("a long, b long").parquet(f"{path}/led")
 
     # Members linked to the same leader are connected already. The others meet in blocks of bounded size.
