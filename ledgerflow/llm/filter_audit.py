@@ -94,18 +94,19 @@ def failure_counts(documents: DataFrame, labels: DataFrame) -> DataFrame:
     of them fails and has the smallest of their sources; rows without one are documents of their own and no copies.
     """
     none = F.lit(0)
-    judged = _judged(documents).select("*", none.alias("good"), none.alias("toxic"))
-    no_part = F.lit(None).cast("string").alias("part")
-    copied = later_copies(documents).select("doc_id", no_part, F.lit(_COPY).alias("fails"), none.alias("good"), none.alias("toxic"))
-    labelled = labels.select("doc_id", no_part, none.alias("fails"), *(
+    # A row without an id is a group of its own.
+    own = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id()).alias("own")
+    judged = _judged(documents).select("*", own, none.alias("good"), none.alias("toxic"))
+    no_part, not_alone = F.lit(None).cast("string").alias("part"), F.lit(None).cast("long").alias("own")
+    copied = later_copies(documents).select("doc_id", no_part, F.lit(_COPY).alias("fails"), not_alone, none.alias("good"), none.alias("toxic"))
+    labelled = labels.select("doc_id", no_part, none.alias("fails"), not_alone, *(
         F.coalesce((F.col(c) == 1).cast("int"), none).alias(name) for c, name in (("quality", "good"), ("toxic", "toxic"))
     ))
-    known = judged.where("doc_id is not null").unionByName(copied).unionByName(labelled).groupBy("doc_id").agg(
+    known = judged.unionByName(copied).unionByName(labelled).groupBy("doc_id", "own").agg(
         F.min("part").alias("part"), F.bit_or("fails").alias("fails"), F.max("good").alias("good"), F.max("toxic").alias("toxic")
     )
     # Labels without a document have no part.
-    single = known.where("part is not null").unionByName(judged.where("doc_id is null"))
-    return single.groupBy("part", "fails").agg(
+    return known.where("part is not null").groupBy("part", "fails").agg(
         F.count("*").alias("n"), F.sum("good").cast("long").alias("good"), F.sum("toxic").cast("long").alias("toxic")
     )
 
