@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,8 +47,8 @@ def _hashes(words: Words) -> np.ndarray:
 
 
 def _before(words: Words, own: np.ndarray) -> np.ndarray:
-    """40 bits of the hash before each word's, which keeps counts of pairs small; a text's first word follows nothing."""
-    before = np.concatenate([[np.uint64(0)], mixed(own[:-1]) >> np.uint64(24)]) if len(own) else own
+    """32 bits of the hash before each word's, which keeps counts of pairs small; a text's first word follows nothing."""
+    before = np.concatenate([[np.uint64(0)], mixed(own[:-1]) >> _HALF]) if len(own) else own
     before[words.starts[:-1][words.counts > 0]] = 0
     return before
 
@@ -231,7 +232,8 @@ def fit(documents: DataFrame, labels: DataFrame, sample: int = 10_000, most: int
     rows = documents.select("doc_id", "text").join(F.broadcast(usable) if few else usable, "doc_id")
 
     pairs = rows.select("text", "toxic", "held").mapInArrow(_count_pairs, ", ".join(f"{c} long" for c in ("before", "word", *_COUNTS)))
-    pairs = pairs.groupBy("before", "word").agg(*(F.sum(c).alias(c) for c in _COUNTS))
+    # In this order the zeros of a context and of its counts lie side by side, which shuffles fewer bytes.
+    pairs = pairs.groupBy("word", "before").agg(*(F.sum(c).alias(c) for c in _COUNTS))
     # Level 0 sums up each word, level 1 what follows each word, and level 2 has the pairs themselves, which are not shuffled again.
     seen = [f"seen_{c}" for c in _COUNTS]
     counts = pairs.select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("level")).groupBy(
@@ -265,10 +267,12 @@ def score(documents: DataFrame, model: ToxicityModel, name: str = "score") -> Da
     Null and empty texts get the score of a text that says nothing either way. All
     rows and columns are kept; a column that is called ``name`` already is replaced.
     """
-    kept = documents.drop(name).select(F.struct("*").alias("document"), "text")
+    kept = documents.drop(name).select(F.struct("*").alias("document"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, size=SCORED_BYTES):
+        # Texts are taken out of the rows here, so that they are sent to the task once.
+        rows = (pa.record_batch([d, pc.struct_field(d, "text")], ["document", "text"]) for d in (b.column("document") for b in batches))
+        for batch in sliced(rows, size=SCORED_BYTES):
             yield pa.record_batch([batch.column("document"), pa.array(model.scores(batch.column("text")))], ["document", "score"])
 
     schema = kept.select("document", F.lit(0.0).alias("score")).schema
