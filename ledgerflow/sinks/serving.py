@@ -11,6 +11,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.sinks.jdbc_batches import append_batch
+
 # What marks a stored row's micro-batch.
 BATCH_COLUMNS = ["query_id", "batch_id"]
 
@@ -61,11 +63,11 @@ class ServingTable:
         """Write one micro-batch so that a retried batch replaces its own rows and no others.
 
         Batch numbers start again with every checkpoint, so Parquet tables keep a
-        partition for each streaming query and batch. JDBC tables get a plain
-        append (at-least-once).
+        partition for each streaming query and batch. JDBC tables record the batches that
+        have landed, and skip those.
         """
         if self.is_jdbc:
-            df.write.mode("append").jdbc(self.jdbc_url, self.table, properties=self.properties)
+            append_batch(df, self.jdbc_url, self.table, self.properties, streaming_query_id(df.sparkSession), batch_id)
             return
         (
             df.withColumn("query_id", F.lit(streaming_query_id(df.sparkSession)))
