@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
-from ledgerflow.plans import addresses, blocks, calls, costs, dashboard, events, exports, graphs, integrity, miners, models, topics
+from ledgerflow.plans import addresses, blocks, calls, costs, dashboard, events, exports, funds, graphs, integrity, miners, models, topics
 from ledgerflow.session import scratch_path
 from ledgerflow.sinks.serving import BATCH_COLUMNS, ServingTable
 from ledgerflow.functions import codec
@@ -628,3 +628,16 @@ def run_live_ingest(spark: SparkSession, root: str, max_per_trigger: int | None
         spark, _topic_source(root), sinks["transactions"], sinks["blocks"], f"{base}/checkpoints", max_per_trigger=max_per_trigger
     )
     return ingest_jobs.landed(spark, sinks["transactions"], sinks["blocks"])
+
+
+# Where ether went.
+def trace_funds_forward(spark: SparkSession, root: str) -> DataFrame:
+    return funds.trace_funds_forward(_txs(spark, root))
+
+
+def ether_holding_time(spark: SparkSession, root: str) -> DataFrame:
+    return funds.ether_holding_time(_txs(spark, root))
+
+
+def circular_transfers(spark: SparkSession, root: str) -> DataFrame:
+    return funds.circular_transfers(_txs(spark, root))
