@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
-from ledgerflow.plans import addresses, blocks, calls, costs, dashboard, events, exports, funds, graphs, integrity, miners, models, topics
+from ledgerflow.plans import addresses, blocks, calls, costs, dashboard, events, exports, funds, graphs, integrity, miners, models, summaries, topics
 from ledgerflow.session import scratch_path
 from ledgerflow.sinks.serving import BATCH_COLUMNS, ServingTable
 from ledgerflow.functions import codec
@@ -641,3 +641,10 @@ def ether_holding_time(spark: SparkSession, root: str) -> DataFrame:
 
 def circular_transfers(spark: SparkSession, root: str) -> DataFrame:
     return funds.circular_transfers(_txs(spark, root))
+
+
+def stored_activity_summaries(spark: SparkSession, root: str) -> DataFrame:
+    """Store one summary for each day, and report the week up to each day from these alone."""
+    store = ServingTable(path=scratch_path(spark, "activity_summaries"), partition_by=["day"])
+    summaries.update_summaries(store, _txs(spark, root))
+    return summaries.activity_over_days(spark, store)

@@ -2,25 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import WEI, addr, utc_day, wei_product, wei_sum
+from ledgerflow.operators.asof import as_of_join
 from ledgerflow.operators.chain import canonical_blocks
 
-# Rewards change with upgrades of the protocol, so a schedule has few rows.
-MOST_REWARDS = 1000
-
-
-def static_reward(schedule: DataFrame, number: Column) -> Column:
-    """The reward in force at a height: that of the highest ``from_number`` not above it, else 0."""
-    steps = schedule.distinct().orderBy(F.desc("from_number")).limit(MOST_REWARDS + 1).collect()
-    if len(steps) > MOST_REWARDS:
-        raise ValueError(f"a reward schedule of more than {MOST_REWARDS} rows")
-    reward = [F.when(number >= s.from_number, F.lit(s.reward_wei).cast(WEI)) for s in steps]
-    return F.coalesce(*reward, F.lit(0).cast(WEI))
-
-
 def miner_reward_history(blocks: DataFrame, txs: DataFrame, receipts: DataFrame, schedule: DataFrame) -> DataFrame:
     """Static rewards and exact tips per UTC day and miner, over canonical blocks only."""
     keys = ["_tx", "_block"]
@@ -39,8 +27,9 @@ def miner_reward_history(blocks: DataFrame, txs: DataFrame, receipts: DataFrame,
     per_block = earning.join(priced, "_block", "left").groupBy("_block", "timestamp", "number", "miner").agg(
         wei_sum(F.when(tip > 0, tip).otherwise(F.lit(0).cast(WEI))).alias("tips")
     )
-    per_day = per_block.groupBy(utc_day("timestamp").alias("day"), "miner").agg(
-        F.count("*").alias("block_count"), wei_sum(static_reward(schedule, F.col("number"))).alias("static_reward_wei"),
+    rewards = schedule.select(F.col("from_number").alias("number"), F.col("reward_wei").cast(WEI).alias("reward"))
+    per_day = as_of_join(per_block, rewards, "number", ["reward"]).groupBy(utc_day("timestamp").alias("day"), "miner").agg(
+        F.count("*").alias("block_count"), wei_sum(F.coalesce("reward", F.lit(0).cast(WEI))).alias("static_reward_wei"),
         wei_sum("tips").alias("tip_wei"),
     )
     return per_day.withColumn("total_reward_wei", (F.col("static_reward_wei") + F.col("tip_wei")).cast(WEI))

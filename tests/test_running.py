@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.asof import as_of_join
 from ledgerflow.operators.lookup import lookup
 from ledgerflow.operators.running import running
 
@@ -46,3 +47,16 @@ def test_lookup_joins_frequent_and_rare_keys(spark, rows):
     table = df.groupBy("k").agg(F.count("*").alias("n"))
     out = {r.id: r.n for r in lookup(df, table, ["k"], "n").collect()}
     assert out == {i: 1 if i % 3 else 1334 for i in range(4000)}
+
+
+def test_as_of_join(spark):
+    rng = random.Random(7)
+    left = [(rng.choice("ab"), rng.choice([None, *range(50)]), i) for i in range(500)]
+    right = [(rng.choice("abc"), rng.randint(5, 60), rng.choice([None, 1, 2, 3])) for i in range(60)]
+    rows = spark.createDataFrame(left, "k string, t int, id int"), spark.createDataFrame(right, "k string, t int, v int")
+    for by in ([], ["k"]):
+        found = {r.id: r.v for r in as_of_join(*rows, "t", ["v"], by).collect()}
+        assert len(found) == 500
+        for key, place, number in left:
+            fitting = [(t, v is not None, v or 0, v) for k, t, v in right if place is not None and t <= place and (k == key or not by)]
+            assert found[number] == (max(fitting)[-1] if fitting else None)
