@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
-from ledgerflow.plans import addresses, blocks, calls, costs, dashboard, events, exports, funds, graphs, integrity, miners, models, summaries, topics
+from ledgerflow.plans import addresses, blocks, calls, clones, costs, dashboard, events, exports, funds, graphs, integrity, miners, models, summaries, topics
 from ledgerflow.session import scratch_path
 from ledgerflow.sinks.serving import BATCH_COLUMNS, ServingTable
 from ledgerflow.functions import codec
@@ -648,3 +648,7 @@ def stored_activity_summaries(spark: SparkSession, root: str) -> DataFrame:
     store = ServingTable(path=scratch_path(spark, "activity_summaries"), partition_by=["day"])
     summaries.update_summaries(store, _txs(spark, root))
     return summaries.activity_over_days(spark, store)
+
+
+def contract_code_clones(spark: SparkSession, root: str) -> DataFrame:
+    return clones.contract_code_clones(_txs(spark, root), _blocks(spark, root))
