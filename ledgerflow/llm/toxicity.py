@@ -201,6 +201,9 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = np.asarray(batch.column("toxic")) + 2 * np.asarray(batch.column("held").cast(pa.int8()))
         keys, first, place = np.unique(_pairs(before, own), return_index=True, return_inverse=True)
         n = np.bincount(place * 4 + np.repeat(kind, words.counts), minlength=4 * len(keys)).reshape(-1, 4)
+        # Pairs that begin alike stay side by side, which lets the shuffle compress them better.
+        order = np.lexsort((own[first], before[first]))
+        first, n = first[order], n[order]
         columns = [before[first].view(np.int64), own[first].view(np.int64), n[:, 0] + n[:, 2], n[:, 1] + n[:, 3], n[:, 0].copy(), n[:, 1].copy()]
         yield pa.record_batch([pa.array(c) for c in columns], ["before", "word", *_COUNTS])
 
