@@ -1,7 +1,7 @@
 """Judge URLs by a list of hosts and paths: a Bloom filter first, then an exact join.
 
-Every URL has a few keys: its host and the domains above it, each with every
-folder of its path. A blocked Bloom filter of the listed entries, in which all bits
+Every URL has a few keys: the ends of its host, each with the start of its path, in
+the lengths that occur in the list. A blocked Bloom filter of the listed entries, in which all bits
 of an entry lie in one 64-bit word, drops nearly all keys that are not listed. What
 passes is joined with the list itself, so no false positive is left.
 """
@@ -28,15 +28,17 @@ def url_path(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"^(?s:.*?)://[^/?#]*([^?#]*)", 1)
 
 
-def _keys(host: Column, path: Column) -> Column:
-    labels, folders = F.split(host, r"\."), F.split(path, "/")
-    hosts = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    above = F.transform(
-        F.filter(F.sequence(F.lit(0), F.size(folders) - 1), lambda i: i > 0),
-        lambda i: F.concat(F.array_join(F.slice(folders, F.lit(1), i), "/"), F.lit("/")),
-    )
-    paths = F.array_distinct(F.concat(above, F.array(path)))
-    return F.flatten(F.transform(hosts, lambda h: F.transform(paths, lambda p: F.concat(h, p))))
+def _shapes(rules: DataFrame) -> DataFrame:
+    """One row with the shapes of all rules: how many labels their hosts have, and how long their paths are."""
+    host = F.substring_index("rule", "/", 1)
+    shape = F.struct(F.size(F.split(host, r"\.")).alias("labels"), (F.length("rule") - F.length(host)).alias("length"))
+    return rules.agg(F.collect_set(shape).alias("shapes"))
+
+
+def _keys(host: Column, path: Column, shapes: Column) -> Column:
+    """What a rule of each shape must read to fit the URL."""
+    fits = F.filter(shapes, lambda s: (s["labels"] <= F.size(F.split(host, r"\."))) & (s["length"] <= F.length(path)))
+    return F.transform(fits, lambda s: F.concat(F.call_function("substring_index", host, F.lit("."), -s["labels"]), F.left(path, s["length"])))
 
 
 def _word(key: Column, words: int) -> Column:
@@ -65,9 +67,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") ->
 
     ``rules`` has the columns ``rule`` (a host and a path, such as
     ``example.com/en/``) and ``verdict``. A rule holds for its host and all hosts
-    below it: with a path that ends in ``/`` for everything under it, else for that
-    path alone. The longest rule that fits wins. URLs that no rule fits get
-    ``otherwise`` and a null ``rule``.
+    below it, wherever the URL's path starts with the rule's. The longest rule that
+    fits wins. URLs that no rule fits get ``otherwise`` and a null ``rule``.
 
     URLs that are null or lack ``://`` have an empty host and path, and no rule.
     Repeated pages are kept; other columns are not read. Of rules listed twice the
@@ -82,11 +83,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") ->
         "page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"),
         F.monotonically_increasing_id().alias("row"),
     )
-    # The filter is one row of at most MAX_WORDS numbers.
-    probed = parsed.crossJoin(F.broadcast(_bloom_filter(listed, words))).select(
+    # The filter is one row of at most MAX_WORDS numbers, and the shapes are no more than labels and lengths vary.
+    probed = parsed.crossJoin(F.broadcast(_bloom_filter(listed, words).crossJoin(_shapes(listed)))).select(
         "row", "page_id", "host", "path",
         F.filter(
-            _keys(F.col("host"), F.col("path")),
+            _keys(F.col("host"), F.col("path"), F.col("shapes")),
             lambda k: F.element_at("bloom", (_word(k, words) + 1).cast("int")).bitwiseAND(_bits(k)) == _bits(k),
         ).alias("possible"),
     )

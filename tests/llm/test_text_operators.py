@@ -127,6 +127,8 @@ def test_url_rules(spark):
     urls = {
         "http://B.a.COM/x/z?q=/": ("b.a.com", "/x/z", "a.com/x/", "block"),
         "https://a.com/x/y#f": ("a.com", "/x/y", "a.com/x/y", "allow"),
+        "https://a.com/x/yes/": ("a.com", "/x/yes/", "a.com/x/y", "allow"),
+        "https://a.com/x/" + "b/" * 20_000: ("a.com", "/x/" + "b/" * 20_000, "a.com/x/", "block"),
         "http://ba.com/x/": ("ba.com", "/x/", "com/", "allow"),
         "http://a.com": ("a.com", "", None, "other"),
         "http://a.org/": ("a.org", "/", None, "other"),
