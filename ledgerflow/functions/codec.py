@@ -38,7 +38,19 @@ def decode_struct(text: Column, table: str, profile: str = "wide") -> Column:
     type does not fit its column is NULL, and text that is not a JSON object
     gives a struct of NULLs.
     """
-    return F.from_json(text, schemas.schema_for(table, profile), {"mode": "PERMISSIVE"})
+    row = F.from_json(text, schemas.schema_for(table, profile), {"mode": "PERMISSIVE"})
+    kinds = dict(schemas.fields_for(table, profile))
+    quoted = [c for c, kind in kinds.items() if kind in ("string", "timestamp")]
+    plain = [c for c in kinds if c not in quoted]
+    # The parser turns numbers into text, and text into numbers. Few payloads need it, so only those are looked at closely.
+    suspect = text.rlike(rf'"({"|".join(quoted)})"\s*:\s*[^"\s]|"({"|".join(plain)})"\s*:\s*"')
+    json = F.try_parse_json(text)
+
+    def checked(c: str) -> Column:
+        is_text = F.schema_of_variant(F.try_variant_get(json, f"$.{c}", "variant")) == "STRING"
+        return F.when(is_text if c in quoted else ~is_text, row[c]).alias(c)
+
+    return F.when(suspect, F.struct(*map(checked, kinds))).otherwise(row)
 
 
 def decode(messages: DataFrame, table: str, profile: str = "wide", keep: list[str] | None = None) -> DataFrame:

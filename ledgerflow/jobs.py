@@ -415,6 +415,12 @@ def stream_block_tx_join(spark: SparkSession, root: str) -> DataFrame:
     return live.block_tx_join_view(log)
 
 
+def stream_join_with_time_bound(spark: SparkSession, root: str, within: str = "1 hour") -> DataFrame:
+    """Pairs of a transaction message and a message of its block that arrived close together, appended as they are found."""
+    pairs = live.message_pairs(spark, _topic_source(root), within)
+    return _changelog(spark, "bounded_join", pairs, "append").select(*pairs.columns)
+
+
 def approx_heavy_receivers(spark: SparkSession, root: str) -> DataFrame:
     return addresses.approx_heavy_receivers(_txs(spark, root))
 

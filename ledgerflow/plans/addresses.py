@@ -169,7 +169,7 @@ def sender_sessions(txs: DataFrame, gap_minutes: int = 30) -> DataFrame:
     links each day's first point to the previous active day's last point and
     numbers the sessions across days.
     """
-    gap = gap_minutes * 60
+    gap = gap_minutes * 60_000_000
     points = (
         unique_transactions(txs)
         .groupBy(addr("from_address").alias("from_address"), "block_timestamp")
@@ -178,7 +178,7 @@ def sender_sessions(txs: DataFrame, gap_minutes: int = 30) -> DataFrame:
     )
     in_day = Window.partitionBy("from_address", "day").orderBy("block_timestamp")
     flagged = points.withColumn(
-        "_gap", F.col("block_timestamp").cast("long") - F.lag("block_timestamp").over(in_day).cast("long")
+        "_gap", F.unix_micros("block_timestamp") - F.unix_micros(F.lag("block_timestamp").over(in_day))
     )
     days = flagged.groupBy("from_address", "day").agg(
         F.min("block_timestamp").alias("_first"),
@@ -190,7 +190,7 @@ def sender_sessions(txs: DataFrame, gap_minutes: int = 30) -> DataFrame:
     prev_last = F.lag("_last").over(by_day)
     days = days.withColumn(
         "_first_new",
-        F.when(prev_last.isNull() | (F.col("_first").cast("long") - prev_last.cast("long") > gap), 1).otherwise(0),
+        F.when(prev_last.isNull() | (F.unix_micros("_first") - F.unix_micros(prev_last) > gap), 1).otherwise(0),
     ).withColumn("_starts", F.col("_first_new") + F.col("_inner_starts"))
     days = days.withColumn(
         "_offset",

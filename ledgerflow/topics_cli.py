@@ -12,26 +12,16 @@ from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import SparkSession
-
-from ledgerflow.functions.codec import encode
 from ledgerflow.session import build_session, checkpoint_root
 from ledgerflow.sinks.serving import ServingTable
-from ledgerflow.sinks.topics import TopicSink, publish, require_keys
-from ledgerflow.sources.csv_export import read_csv
+from ledgerflow.sinks.topics import TopicSink
 from ledgerflow.sources.topics import TopicSource
+from ledgerflow.streaming.flow import publish_exports
 from ledgerflow.streaming.ingest import ingest_both
 
 TABLES = ("transactions", "blocks")
 
 
-def publish_csv(spark: SparkSession, table: str, path: str, sink: TopicSink, topic: str, header: bool = False) -> None:
-    """Publish every row of the CSV files at ``path`` (a path or glob) as a keyed message."""
-    messages = encode(read_csv(spark, path, table, header=header), table)
-    require_keys(messages)
-    publish(messages, sink, topic=topic)
-
-
 def serving_table(args: argparse.Namespace, name: str) -> ServingTable:
     if args.jdbc_url:
         return ServingTable(jdbc_url=args.jdbc_url, table=name, properties=dict(args.jdbc_property))
@@ -80,7 +70,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(args.master, app_name=f"ledgerflow-{args.command}")
     if args.command == "publish":
         sink = TopicSink(path=args.messages, servers=args.servers)
-        publish_csv(spark, args.table, args.csv, sink, args.topic or args.table, args.header)
+        publish_exports(spark, {args.table: args.csv}, sink, {args.table: args.topic or args.table}, args.header)
         return 0
     ingest_both(
         spark, TopicSource(path=args.messages, servers=args.servers),

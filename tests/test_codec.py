@@ -35,12 +35,21 @@ def test_decode_edge_cases(spark):
     assert first["hash"] == "0x1" and first["nonce"] == 5
     assert first["gas"] is None  # a number sent as a string does not fit a bigint column
     assert first["gas_price"] is None  # field names match exactly
-    assert first["input"] == "12"
+    assert first["input"] is None  # nor does a number fit a text column
     for r in rows[1:5]:
         assert all(v is None for v in r.asDict().values())
     assert rows[5]["nonce"] is None
 
 
+def test_json_types_decide_what_a_column_takes(spark):
+    other = {"hash": "0x1", "extra": {"hash": 5, "value": "6"}, "value": 10**30, "input": 'a "hash": 7', "block_timestamp": "2023-03-01T02:05:00.000Z"}
+    wrong = {"hash": 5, "value": "6", "block_timestamp": 1700000000, "block_hash": {"a": 1}, "to_address": None, "nonce": 8, "from_address": "0x2"}
+    kept, mixed = (r.asDict() for r in decode_texts(spark, [json.dumps(other), json.dumps(wrong)]))
+    assert (kept["hash"], kept["value"], kept["input"]) == ("0x1", 10**30, 'a "hash": 7')
+    assert kept["block_timestamp"] == dt.datetime(2023, 3, 1, 2, 5)
+    assert {c: v for c, v in mixed.items() if v is not None} == {"nonce": 8, "from_address": "0x2"}
+
+
 def test_invalid_utf8_is_replaced(spark):
     # Made-up payload bytes with an invalid UTF-8 sequence inside a string field.
     raw = b'{"hash":"0x\xff1","nonce":1}'

@@ -1,6 +1,6 @@
 """Streaming jobs end equal to the batch computation over the same messages."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -218,3 +218,37 @@ def test_watermarked_windows_come_once(spark, sf001):
     got = jobs.watermarked_hourly_fees_stream(spark, sf001).collect()
     starts = [r.window_start for r in got]
     assert len(starts) == len(set(starts))
+
+
+def test_bounded_join_pairs_messages(spark, sf001):
+    near = timedelta(hours=1)
+    blocks = {}
+    for r in decoded(spark, sf001, "blocks").where("hash is not null").collect():
+        blocks.setdefault(r.hash.lower(), []).append(r)
+    expected = []
+    for t in decoded(spark, sf001, "transactions").where("block_hash is not null").collect():
+        for b in blocks.get(t.block_hash.lower(), []):
+            if abs(t.msg_timestamp - b.msg_timestamp) <= near:
+                known = None not in (t.gas_price, b.base_fee_per_gas, t.receipt_gas_used)
+                tip = (t.gas_price - b.base_fee_per_gas) * t.receipt_gas_used if known else None
+                expected.append((
+                    t.msg_partition, t.msg_offset, b.msg_partition, b.msg_offset, t.hash and t.hash.lower(), b.hash.lower(), b.number,
+                    b.miner and b.miner.lower(), b.base_fee_per_gas, tip,
+                ))
+    assert expected
+    assert not diff(rows(jobs.stream_join_with_time_bound(spark, sf001)), expected)
+
+
+def test_bounded_join_over_batches_in_order(spark, tmp_path):
+    """Messages exactly one span apart meet across micro-batches; those further apart do not."""
+    start = datetime(2023, 3, 1)
+    steps = [("blocks", 0, "b1"), ("transactions", 60, "b1"), ("transactions", 61, "b1"), ("transactions", 200, "b2"), ("blocks", 260, "b2"), ("blocks", 261, "b2")]
+    source = TopicSource(path=f"{tmp_path}/topic", options={"latestFirst": "false"})
+    sink = ServingTable(path=f"{tmp_path}/table")
+    for i, (topic, minute, block) in enumerate(steps):
+        value = {"blocks": f'{{"hash": "{block}"}}', "transactions": f'{{"hash": "t{i}", "block_hash": "{block}"}}'}[topic]
+        row = (None, value.encode(), topic, 0, i, start + timedelta(minutes=minute), 0)
+        spark.createDataFrame([row], schemas.MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(source.path)
+        ingest.drain([live.start_changelog(live.message_pairs(spark, source), sink, f"{tmp_path}/position", "append")])
+    found = sorted((r.tx_offset, r.block_offset) for r in sink.rows(spark).collect())
+    assert found == [(1, 0), (3, 4)]
