@@ -35,6 +35,7 @@ def _byte_characters() -> dict[int, str]:
 
 
 BYTE_CHARACTER = _byte_characters()
+_SPACE_BYTE = BYTE_CHARACTER[ord(" ")]
 
 
 def _written(text: str) -> str:
@@ -97,7 +98,8 @@ class ByteLevelEncoder:
         return out
 
     def _encode_bodies(self, bodies: list[str]) -> list[bytes]:
-        return model_ids(self.tokenizer, [b if b.isascii() and b[0] != " " else _written(b) for b in bodies])
+        # ASCII letters stand for themselves, so only the space before them is written anew.
+        return model_ids(self.tokenizer, [(_SPACE_BYTE + b[1:] if b[0] == " " else b) if b.isascii() else _written(b) for b in bodies])
 
     def _encode_by_word(self, texts: pa.Array) -> pa.Array:
         lists = pc.split_pattern(texts, " ")

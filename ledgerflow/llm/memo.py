@@ -19,13 +19,16 @@ class Memo:
 
     def get(self, keys: list[str]) -> list[bytes]:
         """The value of each of ``keys``, which differ from each other."""
-        young, old = self.young, self.old
-        found = [young.get(k) or old.get(k) for k in keys]
-        missing = [i for i, v in enumerate(found) if v is None]
-        if missing:
-            for i, value in zip(missing, self.compute([keys[i] for i in missing])):
-                found[i] = value
-        if len(young) + len(keys) > self.size:
-            self.old, self.young = young, {}
-        self.young.update(zip(keys[: self.size], found))
+        found = list(map(self.young.get, keys))
+        moved = [i for i, v in enumerate(found) if v is None]
+        if moved:
+            for i in moved:
+                found[i] = self.old.get(keys[i])
+            missing = [i for i in moved if found[i] is None]
+            if missing:
+                for i, value in zip(missing, self.compute([keys[i] for i in missing])):
+                    found[i] = value
+            if len(self.young) + len(moved) > self.size:
+                self.old, self.young = self.young, {}
+            self.young.update((keys[i], found[i]) for i in moved[: self.size])
         return found
