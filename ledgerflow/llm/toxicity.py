@@ -27,7 +27,7 @@ STEM = 5
 PASSAGE = 12
 #: Pairs seen less often than this are left to their words.
 LEAST_PAIR = 3
-#: A model holds at most so many expressions, of 16 bytes each: those that change scores most.
+#: A model holds at most so many expressions, of 16 bytes each: those that change scores most. The rest is stored and joined with the texts.
 MOST_ENTRIES = 1 << 22
 #: Up to so many labels go to every task, which saves sorting all texts by their ids.
 SENT_LABELS = 1_000_000
@@ -36,6 +36,9 @@ SCORED_BYTES = 2 << 20
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _HALF = np.uint64(32)
 _COUNTS = ["c0", "c1", "u0", "u1"]
+_STORED = "array<struct<level: int, key: long, ratio: float>>"
+_Table = tuple[np.ndarray, np.ndarray]
+_NO_TABLE = np.empty(0, np.uint64), np.empty(0, np.float32)
 
 
 def _hashes(words: Words) -> np.ndarray:
@@ -73,19 +76,34 @@ class ToxicityModel:
     words: tuple[np.ndarray, np.ndarray]
     stems: tuple[np.ndarray, np.ndarray]
     weights: np.ndarray
+    #: Where the expressions are stored that the tables have no room for; None if they hold all.
+    rest: str | None = None
 
-    def ratios(self, words: Words) -> np.ndarray:
-        """Each word's ratio by the longest expression that the model knows."""
+    def ratios(self, words: Words, stored: tuple[_Table, ...] = (_NO_TABLE,) * 3) -> np.ndarray:
+        """Each word's ratio by the longest expression that the model knows; ``stored`` has stems, words and pairs from the rest."""
         distinct = _hashes(words)
-        single = _found(self.stems, distinct >> _HALF, np.zeros(len(distinct)))
-        single = _found(self.words, distinct, single)
+        single = np.zeros(len(distinct))
+        for own, more, keys in ((self.stems, stored[0], distinct >> _HALF), (self.words, stored[1], distinct)):
+            single = _found(own, keys, _found(more, keys, single))
         own = distinct[words.codes]
-        return _found(self.pairs, _pairs(_before(words, own), own), single[words.codes])
+        pairs = _pairs(_before(words, own), own)
+        return _found(self.pairs, pairs, _found(stored[2], pairs, single[words.codes]))
 
-    def features(self, texts: pa.Array) -> np.ndarray:
+    def not_held(self, words: Words) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """By level, the expressions that the tables lack, each once for every text that has it."""
+        own = _hashes(words)[words.codes]
+        text = words.text_of_word()
+        for level, (table, keys) in enumerate(((self.stems, own >> _HALF), (self.words, own), (self.pairs, _pairs(_before(words, own), own)))):
+            lacking = np.flatnonzero(np.isnan(_found((table[0], np.zeros(len(table[0]))), keys, np.full(len(keys), np.nan))))
+            lacking = lacking[np.lexsort((keys[lacking], text[lacking]))]
+            new = np.ones(len(lacking), bool)
+            new[1:] = (np.diff(text[lacking]) != 0) | (np.diff(keys[lacking]) != 0)
+            yield level, text[lacking[new]], keys[lacking[new]]
+
+    def features(self, texts: pa.Array, stored: tuple[_Table, ...] = (_NO_TABLE,) * 3) -> np.ndarray:
         """Per text: the mean ratio, that of its most toxic passage, and the share of strongly toxic words."""
         words = split_words(texts)
-        ratios = self.ratios(words)
+        ratios = self.ratios(words, stored)
         sums = np.concatenate([[0.0], np.cumsum(ratios)])
         count = np.maximum(words.counts, 1)
         mean = (sums[words.starts[1:]] - sums[words.starts[:-1]]) / count
@@ -98,8 +116,35 @@ class ToxicityModel:
             single[filled] = np.maximum.reduceat(ratios, words.starts[filled])
         return np.column_stack([np.ones(len(mean)), np.clip(mean, -1, 1), np.clip(strongest, 0, 2), np.clip(single, 0, 6)])
 
-    def scores(self, texts: pa.Array) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.features(texts) @ self.weights, -30, 30)))
+    def scores(self, texts: pa.Array, stored: tuple[_Table, ...] = (_NO_TABLE,) * 3) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(self.features(texts, stored) @ self.weights, -30, 30)))
+
+
+def _with_stored(rows: DataFrame, text: Column, model: ToxicityModel) -> DataFrame:
+    """``rows`` with a column ``stored``: what the model's rest has of each text's expressions; null if the tables hold all."""
+    if model.rest is None:
+        return rows.withColumn("stored", F.lit(None).cast(_STORED))
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, size=SCORED_BYTES):
+            names = np.asarray(batch.column("of"))
+            for level, place, keys in model.not_held(split_words(batch.column("text"))):
+                columns = [pa.array(names[place]), pa.array(np.full(len(keys), level, np.int32)), pa.array(keys.view(np.int64))]
+                yield pa.record_batch(columns, ["of", "level", "key"])
+
+    # Texts whose hashes are equal get the expressions of both, which changes nothing.
+    of = F.xxhash64(text)
+    asked = rows.where(text.isNotNull()).select(of.alias("of"), text.alias("text")).mapInArrow(ask, "of long, level int, key long").distinct()
+    rest = rows.sparkSession.read.schema("level int, key long, ratio float").parquet(model.rest)
+    found = asked.join(rest, ["level", "key"]).groupBy("of").agg(F.collect_list(F.struct("level", "key", "ratio")).cast(_STORED).alias("stored"))
+    return rows.withColumn("of", of).join(found, "of", "left").drop("of")
+
+
+def _stored_tables(column: pa.Array) -> tuple[_Table, ...]:
+    """Sorted tables of what a column ``stored`` holds, one for each level."""
+    level, keys, ratios = (np.asarray(c) for c in column.flatten().flatten())
+    keys, first = np.unique(np.stack([level.astype(np.uint64), keys.view(np.uint64)]), axis=1, return_index=True) if len(level) else (np.empty((2, 0), np.uint64), level)
+    return tuple((keys[1][keys[0] == n], ratios[first][keys[0] == n]) for n in range(3))
 
 
 def _smoothed(count: Column, seen: Column | int, total: Column | int, lower: Column) -> Column:
@@ -145,16 +190,22 @@ def _ratios(counts: DataFrame, kind: str) -> DataFrame:
     )
 
 
-def _tables(ratios: DataFrame, most: int) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-    """At most ``most`` of the ratios, those of the largest gain, as sorted tables."""
+def _tables(ratios: DataFrame, most: int) -> dict[str, _Table | str | None]:
+    """At most ``most`` of the ratios, those of the largest gain, as sorted tables; and where the others are stored."""
     step = F.floor(F.log2(F.greatest("gain", F.lit(1e-30))) * 16)
     ratios = ratios.select("level", "before", "word", "ratio", step.alias("step")).persist()
     # A few thousand steps at most.
     steps = sorted(ratios.groupBy("step").count().collect(), reverse=True)
     taken = np.cumsum([n for _, n in steps]) <= most
     least = min((r.step for r, fits in zip(steps, taken) if fits), default=None)
-    found = ratios.where(F.col("step") >= least)
-    tables = {}
+    fits = F.lit(False) if least is None else F.col("step") >= least
+    found = ratios.where(fits)
+    tables = {"rest": None}
+    if not taken.all():
+        tables["rest"] = scratch_path(ratios.sparkSession, "toxicity-rest")
+        for level, keyed in enumerate((_keyed, _keyed, _keyed_pairs)):
+            own = ratios.where(~fits & (F.col("level") == level)).select("before", "word", "ratio").mapInArrow(keyed, "key long, ratio float")
+            own.select(F.lit(level).alias("level"), "key", "ratio").write.mode("append").parquet(tables["rest"])
     for level, name in enumerate(("stems", "words", "pairs")):
         # One level at a time, and only what the tables hold: the driver has no room for more.
         own = found.where(F.col("level") == level).select("before", "word", "ratio").mapInArrow(_keyed_pairs if name == "pairs" else _keyed, "key long, ratio float")
@@ -214,7 +265,7 @@ def fit(documents: DataFrame, labels: DataFrame, sample: int = 10_000, most: int
     The language models count the words of all these texts. Only the weights of the
     score are fitted to a part of them: a quarter of each class, or about ``sample``
     documents if that is less. The model holds at most ``most`` expressions, so it fits
-    into every task. Labels that are null, or whose document is missing, are left out;
+    into every task, and stores all others, which ``score`` looks up by a join. Labels that are null, or whose document is missing, are left out;
     unless both classes have two labels or more every text scores 0.5.
     """
     spark = documents.sparkSession
@@ -252,10 +303,10 @@ def fit(documents: DataFrame, labels: DataFrame, sample: int = 10_000, most: int
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, size=SCORED_BYTES):
-            columns = [pa.array(c) for c in model.features(batch.column("text")).T.copy()]
+            columns = [pa.array(c) for c in model.features(batch.column("text"), _stored_tables(batch.column("stored"))).T.copy()]
             yield pa.record_batch([*columns, batch.column("toxic")], ["one", "mean", "passage", "word", "toxic"])
 
-    fitted = rows.where(F.col("held")).select("text", "toxic").mapInArrow(measure, "one double, mean double, passage double, word double, toxic int")
+    fitted = _with_stored(rows.where(F.col("held")).select("text", "toxic"), F.col("text"), model).mapInArrow(measure, "one double, mean double, passage double, word double, toxic int")
     fitted = fitted.toArrow().to_pandas()
     if fitted.toxic.nunique() < 2:
         return model
@@ -274,9 +325,13 @@ def score(documents: DataFrame, model: ToxicityModel, name: str = "score") -> Da
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Texts are taken out of the rows here, so that they are sent to the task once.
-        rows = (pa.record_batch([d, pc.struct_field(d, "text")], ["document", "text"]) for d in (b.column("document") for b in batches))
+        rows = (
+            pa.record_batch([b.column("document"), pc.struct_field(b.column("document"), "text"), b.column("stored")], ["document", "text", "stored"])
+            for b in batches
+        )
         for batch in sliced(rows, size=SCORED_BYTES):
-            yield pa.record_batch([batch.column("document"), pa.array(model.scores(batch.column("text")))], ["document", "score"])
+            scores = model.scores(batch.column("text"), _stored_tables(batch.column("stored")))
+            yield pa.record_batch([batch.column("document"), pa.array(scores)], ["document", "score"])
 
     schema = kept.select("document", F.lit(0.0).alias("score")).schema
-    return kept.mapInArrow(run, schema).select("document.*", F.col("score").alias(name))
+    return _with_stored(kept, F.col("document.text"), model).mapInArrow(run, schema).select("document.*", F.col("score").alias(name))

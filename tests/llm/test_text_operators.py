@@ -214,6 +214,16 @@ def test_toxicity_model_is_bounded(spark):
     assert toxic > 0.5 > ordinary
 
 
+def test_expressions_without_room_count_too(spark):
+    rng = random.Random(8)
+    texts = [" ".join(rng.choices([f"{i}word" for i in range(60)], k=30)) + " nastyword" * (i % 2) for i in range(80)]  # a stand-in for an insult
+    documents = frame(spark, [*texts, None, ""])
+    known = spark.createDataFrame([(i, i % 2) for i in range(80)], "doc_id long, toxic int")
+    whole, *small = (toxicity.score(documents, toxicity.fit(documents, known, most=most)).select("doc_id", "score").collect() for most in (10**6, 40, 0))
+    for scored in small:
+        assert dict(scored) == pytest.approx(dict(whole), abs=1e-5) and len(scored) == len(whole)
+
+
 def test_two_toxic_labels_are_enough(spark):
     texts = [f"word{i % 5} word{i % 7} word{i % 3}" + " nastyword" * (i % 20 == 0) for i in range(120)]  # a stand-in for an insult
     documents = frame(spark, texts)
