@@ -38,6 +38,8 @@ SMALL_SET = 64
 #: Members of a candidate group that one row holds, and about how many shingles of theirs.
 BLOCK = 512
 BLOCK_SHINGLES = 1_000_000
+#: Bytes of text whose shingles a task holds at a time.
+_SLICE = 2 << 20
 #: Up to so many candidates' ids go to every task.
 SENT_IDS = 2_000_000
 
@@ -151,7 +153,7 @@ def find_near_duplicates(documents: DataFrame, shingle: int = 5, threshold: floa
 
     def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "n", "set_1", "set_2", "registers"]
-        for batch in sliced(batches):
+        for batch in sliced(batches, size=_SLICE):
             sets = list(shingle_sets(batch.column("text"), shingle))
             sums = np.array([[own.sum(), mixed(own).sum()] for own in sets], np.uint64).view(np.int64)
             registers = pa.array([sketch(own).tobytes() if len(own) else None for own in sets], pa.binary())
@@ -186,7 +188,7 @@ def find_near_duplicates(documents: DataFrame, shingle: int = 5, threshold: floa
     groups = spark.read.schema("band long, id long, members long, parts long").parquet(f"{path}/groups")
 
     def shingles_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
+        for batch in sliced(batches, size=_SLICE):
             own = pa.array([s.tobytes() for s in shingle_sets(batch.column("text"), shingle)], pa.binary())
             yield pa.record_batch([batch.column("doc_id"), own], ["id", "shingles"])
 

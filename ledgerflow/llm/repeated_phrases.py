@@ -28,6 +28,8 @@ from ledgerflow.llm.words import Words, run_hashes, sliced, split_words
 from ledgerflow.session import scratch_path
 
 ANCHOR = 8
+#: Words, hashes and windows take many times the room of their text, so tasks take less text at a time.
+_SLICE = 2 << 20
 _OTHER_FACTOR = 0xD6E8FEB86659FD93
 
 
@@ -94,7 +96,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 35, keep_unchan
     )
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
+        for batch in sliced(batches, size=_SLICE):
             words = split_words(batch.column("text"))
             hashes = words.hashes()
             places, found = _anchors(words, hashes, window)
@@ -130,7 +132,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 35, keep_unchan
 
     def count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reach = window - min(ANCHOR, window)
-        for batch in sliced(batches):
+        for batch in sliced(batches, size=_SLICE):
             words = split_words(batch.column("text"))
             hashes = words.hashes()
             near = np.zeros(len(words.codes) + 1, np.int64)
@@ -160,7 +162,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 35, keep_unchan
     )
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
+        for batch in sliced(batches, size=_SLICE):
             texts = pc.fill_null(batch.column("text"), "")
             words = split_words(texts)
             gone = _covered(words, batch.column("starts").to_pylist(), window)
