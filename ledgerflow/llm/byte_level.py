@@ -8,8 +8,8 @@ from __future__ import annotations
 
 import json
 import re
-import struct
-from functools import lru_cache
+from collections.abc import Iterable
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,8 @@ from ledgerflow.llm.memo import Memo
 _SPACE = r"[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 SPACE_RUN = rf"(^|{_SPACE}) ({_SPACE}|$)|{_SPACE} $"
 CUT = re.compile(r"(?<=\S)(?= )")
-BREAK = re.compile(r"(?<=\S)\n(?=\S)")
+#: A line break that is not between two visible characters.
+BREAK_RUN = rf"(^|{_SPACE})\n|\n({_SPACE}|$)"
 #: Marks that end words; they are words of their own to the tokenizer.
 END_MARKS = ".,;:!?"
 
@@ -38,7 +39,7 @@ BYTE_CHARACTER = _byte_characters()
 _SPACE_BYTE = BYTE_CHARACTER[ord(" ")]
 
 
-def _written(text: str) -> str:
+def written(text: str) -> str:
     return text.encode().decode("latin-1").translate(BYTE_CHARACTER)
 
 
@@ -47,15 +48,37 @@ def end_marks(texts: pa.Array) -> pa.DictionaryArray:
     return pc.struct_field(pc.extract_regex(texts, f"(?P<marks>[{END_MARKS}]*)$"), "marks").dictionary_encode()
 
 
-def packed(ids: list[int]) -> bytes:
-    """Ids as little-endian unsigned 32-bit integers."""
-    return struct.pack(f"<{len(ids)}I", *ids)
+def id_rows(rows: Iterable[list[int]]) -> pa.Array:
+    """Each row's ids as little-endian unsigned 32-bit integers."""
+    ids: list[int] = []
+    ends = [0]
+    for row in rows:
+        ids += row
+        ends.append(len(ids))
+    buffers = [None, pa.py_buffer(4 * np.array(ends, np.int32)), pa.py_buffer(np.array(ids, "<u4"))]
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, buffers)
 
 
-def model_ids(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
+def model_ids(tokenizer: Tokenizer, words: Iterable[str]) -> pa.Array:
     """The ids of single words already written in byte characters."""
-    model = tokenizer.model
-    return [packed([token.id for token in model.tokenize(word)]) for word in words]
+    tokenize = tokenizer.model.tokenize
+    return id_rows([token.id for token in tokenize(word)] for word in words)
+
+
+def whole_ids(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    """The ids of texts that the tokenizer takes as they are."""
+    return id_rows(e.ids for e in tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False))
+
+
+def looked_up(memo: Memo, keys: pa.Array) -> pa.Array:
+    """The values of ``keys``, which may repeat."""
+    different = keys.dictionary_encode()
+    return memo.get(different.dictionary).take(different.indices)
+
+
+def in_places(parts: list[tuple[np.ndarray, pa.Array]]) -> pa.Array:
+    """One array of parts, each given with the places of its values."""
+    return pa.concat_arrays([values for _, values in parts]).take(pa.array(np.argsort(np.concatenate([places for places, _ in parts]))))
 
 
 class ByteLevelEncoder:
@@ -65,41 +88,15 @@ class ByteLevelEncoder:
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         self.tokenizer = Tokenizer.from_str(json.dumps(spec | {"truncation": None, "padding": None}))
-        self.pieces = Memo(self._encode_pieces)
+        self.newline = id_rows([self.tokenizer.encode("\n", add_special_tokens=False).ids])[0]
+        self.pieces = Memo(partial(whole_ids, self.tokenizer))
         self.bodies = Memo(self._encode_bodies)
 
-    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        """Encode pieces by their letters where they are letters and marks, and else whole.
-
-        A space and letters are one word to the tokenizer, and the marks behind them
-        another. A single line break between visible characters is one too.
-        """
-        out: list[list[str] | bytes] = [b""] * len(pieces)
-        letters, other = [], []
-        for i, piece in enumerate(pieces):
-            parts = []
-            for line in BREAK.split(piece):
-                body = line.rstrip(END_MARKS)
-                if not body.removeprefix(" ").isalpha():
-                    other.append(i)
-                    break
-                parts += [body, line[len(body) :], "\n"]
-            else:
-                letters.append(i)
-                out[i] = parts[:-1]
-        bodies = list({p for i in letters for p in out[i][::3]})
-        marks = list({p for i in letters for k in (1, 2) for p in out[i][k::3]})
-        whole = self.tokenizer.encode_batch_fast([*marks, *(pieces[i] for i in other)], add_special_tokens=False)
-        ids = dict(zip(bodies, self.bodies.get(bodies))) | {m: packed(e.ids) for m, e in zip(marks, whole)}
-        for i in letters:
-            out[i] = b"".join(map(ids.__getitem__, out[i]))
-        for i, encoding in zip(other, whole[len(marks) :]):
-            out[i] = packed(encoding.ids)
-        return out
-
-    def _encode_bodies(self, bodies: list[str]) -> list[bytes]:
+    def _encode_bodies(self, bodies: pa.Array) -> pa.Array:
         # ASCII letters stand for themselves, so only the space before them is written anew.
-        return model_ids(self.tokenizer, [(_SPACE_BYTE + b[1:] if b[0] == " " else b) if b.isascii() else _written(b) for b in bodies])
+        return model_ids(
+            self.tokenizer, ((_SPACE_BYTE + b[1:] if b[0] == " " else b) if b.isascii() else written(b) for b in bodies.to_pylist())
+        )
 
     def _encode_by_word(self, texts: pa.Array) -> pa.Array:
         lists = pc.split_pattern(texts, " ")
@@ -114,22 +111,32 @@ class ByteLevelEncoder:
         return pc.binary_join(pa.ListArray.from_arrays(pa.array(starts), ids.take(pa.array(place))), b"")
 
     def _piece_ids(self, pieces: pa.Array) -> pa.Array:
-        """The ids of different pieces. Letters with marks behind them are looked up apart, without a loop over pieces."""
-        bodies = pc.utf8_rtrim(pieces, END_MARKS)
-        simple = np.asarray(pc.utf8_is_alpha(pc.utf8_ltrim(bodies, " ")))
+        """The ids of pieces, cut at single line breaks between visible characters: each is a word of its own."""
+        broken = np.asarray(pc.match_substring(pieces, "\n"))
+        if not broken.any():
+            return self._line_ids(pieces)
+        places = np.flatnonzero(broken)
+        clean = ~np.asarray(pc.match_substring_regex(pieces.take(pa.array(places)), BREAK_RUN))
+        broken[places[~clean]] = False
+        one, several = np.flatnonzero(~broken), places[clean]
+        lines = pc.split_pattern(pieces.take(pa.array(several)), "\n")
+        ids = self._line_ids(pa.concat_arrays([pieces.take(pa.array(one)), lines.flatten()]))
+        offsets = np.asarray(lines.offsets)
+        joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets - offsets[0]), ids[len(one) :]), self.newline)
+        return in_places([(one, ids[: len(one)]), (several, joined)])
+
+    def _line_ids(self, lines: pa.Array) -> pa.Array:
+        """The ids of pieces. A space and letters are one word to the tokenizer, and the marks behind them another."""
+        bodies = pc.utf8_rtrim(lines, END_MARKS)
+        simple = np.asarray(pc.utf8_is_alpha(pc.utf8_ltrim(bodies, " "))) & ~np.asarray(pc.starts_with(bodies, "  "))
         plain, other = np.flatnonzero(simple), np.flatnonzero(~simple)
-        body, marks = bodies.take(pa.array(plain)).dictionary_encode(), end_marks(pieces.take(pa.array(plain)))
-        body_ids = pa.array(self.bodies.get(body.dictionary.to_pylist()), pa.binary()).take(body.indices)
-        mark_ids = pa.array(self.pieces.get(marks.dictionary.to_pylist()), pa.binary()).take(marks.indices)
-        rest = pa.array(self.pieces.get(pieces.take(pa.array(other)).to_pylist()), pa.binary())
-        ids = pa.concat_arrays([pc.binary_join_element_wise(body_ids, mark_ids, b""), rest])
-        return ids.take(pa.array(np.argsort(np.concatenate([plain, other]))))
+        marks = end_marks(lines.take(pa.array(plain)))
+        mark_ids = self.pieces.get(marks.dictionary).take(marks.indices)
+        ids = pc.binary_join_element_wise(looked_up(self.bodies, bodies.take(pa.array(plain))), mark_ids, b"")
+        return in_places([(plain, ids), (other, looked_up(self.pieces, lines.take(pa.array(other))))])
 
     def _encode_with_runs(self, text: str) -> bytes:
-        pieces = CUT.split(text)
-        different = list(dict.fromkeys(pieces))
-        ids = dict(zip(different, self.pieces.get(different)))
-        return b"".join(map(ids.__getitem__, pieces))
+        return b"".join(self._piece_ids(pa.array(CUT.split(text))).to_pylist())
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, as little-endian unsigned 32-bit integers; none for null."""

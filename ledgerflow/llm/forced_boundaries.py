@@ -19,18 +19,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from ledgerflow.llm.byte_level import BYTE_CHARACTER, END_MARKS, end_marks, model_ids, packed
+from ledgerflow.llm.byte_level import BYTE_CHARACTER, END_MARKS, end_marks, in_places, looked_up, model_ids, whole_ids, written
 from ledgerflow.llm.memo import Memo
 from ledgerflow.llm.words import sliced
 
 WHITE_SPACE = b" \t\n\v\f\r"
 
-
-SPACE = BYTE_CHARACTER[32]
 #: Words of common Latin letters, each of which has one lower-case form.
 LATIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿ]+[{END_MARKS}]*$"
 
 
+def _fragment_ids(tokenizer: Tokenizer, fragments: pa.Array) -> pa.Array:
+    return model_ids(tokenizer, (f if f.isascii() else written(f) for f in fragments.to_pylist()))
+
+
 class ForcedBoundaryEncoder:
     """Ids and texts as the tokenizer in ``path`` gives them, without added begin or end tokens."""
 
@@ -49,8 +51,8 @@ class ForcedBoundaryEncoder:
         self.tokens = pa.array([self.whole.id_to_token(i) or "" for i in range(size)])
         self.words = Memo(self._encode_words)
         self.latin = Memo(self._encode_letters)
-        self.inner_fragments = Memo(partial(model_ids, self.inner), 50_000)
-        self.last_fragments = Memo(partial(model_ids, self.whole), 30_000)
+        self.inner_fragments = Memo(partial(_fragment_ids, self.inner))
+        self.last_fragments = Memo(partial(_fragment_ids, self.whole))
 
     def _byte_pairs(self, vocab: Iterable[str]) -> np.ndarray:
         """Which pairs of neighbouring bytes occur inside some token."""
@@ -61,16 +63,15 @@ class ForcedBoundaryEncoder:
             joined[own[:-1], own[1:]] = True
         return joined
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
+    def _encode_words(self, words: pa.Array) -> pa.Array:
         """Encode words, each first cut at its forced boundaries.
 
         Runs of Latin letters are cut, and the marks that end a sentence taken
         off: there the tokenizer's own normalisation and word splitting change
         nothing, wherever a cut falls. Other words go to the tokenizer whole.
         """
-        out: list[bytes] = [b""] * len(words)
         latin, bodies, marks, other = [], [], [], []
-        for i, word in enumerate(words):
+        for i, word in enumerate(words.to_pylist()):
             body = word.rstrip(END_MARKS)
             lower = body.lower()
             if lower.isalpha() and max(lower) < "ɐ":
@@ -79,48 +80,41 @@ class ForcedBoundaryEncoder:
                 marks.append(word[len(body) :])
             else:
                 other.append(i)
-        whole = self.whole.encode_batch_fast([*(words[i] for i in other), *(ends := list(set(marks)))], add_special_tokens=False)
-        for i, encoding in zip(other, whole):
-            out[i] = packed(encoding.ids)
-        mark_ids = {m: packed(e.ids) for m, e in zip(ends, whole[len(other) :])}
-        for i, ids, mark in zip(latin, self._encode_letters(bodies), marks):
-            out[i] = ids + mark_ids[mark]
-        return out
-
-    def _encode_letters(self, words: list[str]) -> list[bytes]:
-        if not words:
-            return []
-        data = np.frombuffer(" ".join(words).encode(), np.uint8)
+        whole = whole_ids(self.whole, words.take(pa.array(other, pa.int64())))
+        if not latin:
+            return whole
+        ends = pa.array(marks).dictionary_encode()
+        mark_ids = whole_ids(self.whole, ends.dictionary).take(ends.indices)
+        ids = pc.binary_join_element_wise(self._encode_letters(pa.array(bodies)), mark_ids, b"")
+        return in_places([(np.array(latin), ids), (np.array(other, np.int64), whole)])
+
+    def _encode_letters(self, words: pa.Array) -> pa.Array:
+        """Encode words of lower-case letters by their fragments."""
+        ends = np.cumsum(np.asarray(pc.binary_length(words)), dtype=np.int32)
+        data = np.frombuffer(pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words), "")[0].as_py().encode(), np.uint8)
         # No cut inside a character: its later bytes are 10xxxxxx.
-        cut = np.flatnonzero(~self.joined[data[:-1], data[1:]] & (data[1:] & 0xC0 != 0x80)) + 1
-        text, starts = data.tobytes().decode("latin-1"), [0, *cut.tolist()]
-        # White space is a fragment of its own, so a word's last fragment is the one before it.
-        fragments = [text[a:b].translate(BYTE_CHARACTER) for a, b in zip(starts, [*starts[1:], len(text)])]
-        is_last = [f == SPACE for f in fragments[1:]] + [True]
-        inner = list({f for f, last in zip(fragments, is_last) if not last and f != SPACE})
-        final = list({f for f, last in zip(fragments, is_last) if last})
-        inner_ids = dict(zip(inner, self.inner_fragments.get(inner)))
-        final_ids = dict(zip(final, self.last_fragments.get(final)))
-        out, parts = [], []
-        for fragment, last in zip(fragments, is_last):
-            if last:
-                out.append(b"".join([*parts, final_ids[fragment]]))
-                parts = []
-            elif fragment != SPACE:
-                parts.append(inner_ids[fragment])
-        return out
+        cut = np.append(~self.joined[data[:-1], data[1:]] & (data[1:] & 0xC0 != 0x80), True)
+        cut[ends - 1] = True
+        stops = np.flatnonzero(cut).astype(np.int32) + 1
+        buffers = [None, pa.py_buffer(np.append(np.int32(0), stops)), pa.py_buffer(data)]
+        fragments = pa.Array.from_buffers(pa.string(), len(stops), buffers)
+        is_last = np.isin(stops, ends, assume_unique=True)
+        inner, last = np.flatnonzero(~is_last), np.flatnonzero(is_last)
+        ids = in_places([
+            (inner, looked_up(self.inner_fragments, fragments.take(pa.array(inner)))),
+            (last, looked_up(self.last_fragments, fragments.take(pa.array(last)))),
+        ])
+        return pc.binary_join(pa.ListArray.from_arrays(pa.array(np.append(0, last + 1), pa.int32()), ids), b"")
 
     def _word_ids(self, words: pa.Array) -> pa.Array:
         """The ids of different words. Latin letters and the marks behind them are looked up apart, without a loop."""
         simple = np.asarray(pc.match_substring_regex(words, LATIN_WORD))
         plain, other = np.flatnonzero(simple), np.flatnonzero(~simple)
         latin = words.take(pa.array(plain))
-        body, marks = pc.utf8_lower(pc.utf8_rtrim(latin, END_MARKS)).dictionary_encode(), end_marks(latin)
-        body_ids = pa.array(self.latin.get(body.dictionary.to_pylist()), pa.binary()).take(body.indices)
-        mark_ids = pa.array(self.words.get(marks.dictionary.to_pylist()), pa.binary()).take(marks.indices)
-        rest = pa.array(self.words.get(words.take(pa.array(other)).to_pylist()), pa.binary())
-        ids = pa.concat_arrays([pc.binary_join_element_wise(body_ids, mark_ids, b""), rest])
-        return ids.take(pa.array(np.argsort(np.concatenate([plain, other]))))
+        marks = end_marks(latin)
+        mark_ids = self.words.get(marks.dictionary).take(marks.indices)
+        ids = pc.binary_join_element_wise(looked_up(self.latin, pc.utf8_lower(pc.utf8_rtrim(latin, END_MARKS))), mark_ids, b"")
+        return in_places([(plain, ids), (other, self.words.get(words.take(pa.array(other))))])
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, as little-endian unsigned 32-bit integers; none for null."""

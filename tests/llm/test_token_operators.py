@@ -4,10 +4,12 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from ledgerflow.llm import forced_boundaries, packing, token_counts, token_files
+from ledgerflow.llm.memo import Memo
 from ledgerflow.session import scratch_path
 
 PARTS = [" ", "  ", "\n", "\t", "a", "The", "don't", "É", "ΟΔΟΣ ", "<|endoftext|>", "...", "b.\nC", "!'s", "12", " ", "😀", "qxj", "İ", "\x1c", "日本"]
@@ -87,3 +89,19 @@ def test_packing(documents, texts):
         assert offset <= 64
     total = sum(length for pieces in sequences.values() for _, length in pieces)
     assert total > 0.9 * 64 * len(sequences)
+
+
+def test_a_full_store_keeps_frequent_words():
+    asked = []
+
+    def encoded(words):
+        asked.extend(words.to_pylist())
+        return pa.array([w.encode() * 2 for w in words.to_pylist()], pa.binary())
+
+    memo = Memo(encoded, size=10)
+    for i in range(50):
+        words = ["the", f"rare{i}", "of", f"once{i}"]
+        assert memo.get(pa.array(words)).to_pylist() == [w.encode() * 2 for w in words]
+        assert len(memo.keys) == len(memo.values) <= 10
+    assert memo.get(pa.array([], pa.string())).to_pylist() == []
+    assert asked.count("the") == asked.count("of") == 1 and len(asked) == 102
