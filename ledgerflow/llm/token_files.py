@@ -37,7 +37,7 @@ RANK_BITS = 512
 #: Tokens after which a block is closed.
 BLOCK_TOKENS = 4_000_000
 #: Bytes of text encoded at a time, and documents read at a time: both bound a task's memory.
-ENCODED_BYTES = 2 << 20
+ENCODED_BYTES = 4 << 20
 READ_DOCUMENTS = 500
 
 
@@ -50,7 +50,8 @@ class Level:
     @classmethod
     def of(cls, codes: np.ndarray, continues: np.ndarray) -> Level:
         bitmap = np.packbits(continues, bitorder="little")
-        sums = np.add.reduceat(continues, np.arange(0, len(continues), RANK_BITS), dtype=np.int64) if len(codes) else []
+        # Marks are counted in the bitmap's bytes, which take an eighth of the room.
+        sums = np.add.reduceat(np.bitwise_count(bitmap), np.arange(0, len(bitmap), RANK_BITS // 8), dtype=np.int64) if len(codes) else []
         return cls(codes, bitmap, (np.cumsum(sums) - sums).astype("<u4"))
 
     def continues(self, i: int) -> bool:
@@ -155,6 +156,7 @@ def write_token_files(documents: DataFrame, tokenizer: str, end_id: int, path: s
             ids += new
             held += sum(map(len, new)) // 4
             if held >= block_tokens:
+                pa.default_memory_pool().release_unused()  # a block takes several times the room of its ids
                 yield pa.record_batch([pa.array([Block.of((partition, number), doc_ids, ids).to_bytes()])], ["value"])
                 doc_ids, ids, held, number = [], [], 0, number + 1
         if ids:
