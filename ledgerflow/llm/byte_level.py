@@ -65,6 +65,12 @@ def model_ids(tokenizer: Tokenizer, words: Iterable[str]) -> pa.Array:
     return id_rows([token.id for token in tokenize(word)] for word in words)
 
 
+def body_ids(tokenizer: Tokenizer, bodies: pa.Array) -> pa.Array:
+    """The ids of letters with or without a space before them."""
+    # ASCII letters stand for themselves, so only the space before them is written anew.
+    return model_ids(tokenizer, ((_SPACE_BYTE + b[1:] if b[0] == " " else b) if b.isascii() else written(b) for b in bodies.to_pylist()))
+
+
 def whole_ids(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
     """The ids of texts that the tokenizer takes as they are."""
     return id_rows(e.ids for e in tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False))
@@ -90,13 +96,7 @@ class ByteLevelEncoder:
         self.tokenizer = Tokenizer.from_str(json.dumps(spec | {"truncation": None, "padding": None}))
         self.newline = id_rows([self.tokenizer.encode("\n", add_special_tokens=False).ids])[0]
         self.pieces = Memo(partial(whole_ids, self.tokenizer))
-        self.bodies = Memo(self._encode_bodies)
-
-    def _encode_bodies(self, bodies: pa.Array) -> pa.Array:
-        # ASCII letters stand for themselves, so only the space before them is written anew.
-        return model_ids(
-            self.tokenizer, ((_SPACE_BYTE + b[1:] if b[0] == " " else b) if b.isascii() else written(b) for b in bodies.to_pylist())
-        )
+        self.bodies = Memo(partial(body_ids, self.tokenizer))
 
     def _encode_by_word(self, texts: pa.Array) -> pa.Array:
         lists = pc.split_pattern(texts, " ")

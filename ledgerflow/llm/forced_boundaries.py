@@ -10,7 +10,7 @@ texts do, so each worker encodes most of them once.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache, partial
 
 import numpy as np
@@ -33,6 +33,51 @@ def _fragment_ids(tokenizer: Tokenizer, fragments: pa.Array) -> pa.Array:
     return model_ids(tokenizer, (f if f.isascii() else written(f) for f in fragments.to_pylist()))
 
 
+def _letter_ids(joined: np.ndarray, inner_fragments: Memo, last_fragments: Memo, words: pa.Array) -> pa.Array:
+    """Encode words of lower-case letters by their fragments."""
+    ends = np.cumsum(np.asarray(pc.binary_length(words)), dtype=np.int32)
+    data = np.frombuffer(pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words), "")[0].as_py().encode(), np.uint8)
+    # No cut inside a character: its later bytes are 10xxxxxx.
+    cut = np.append(~joined[data[:-1], data[1:]] & (data[1:] & 0xC0 != 0x80), True)
+    cut[ends - 1] = True
+    stops = np.flatnonzero(cut).astype(np.int32) + 1
+    buffers = [None, pa.py_buffer(np.append(np.int32(0), stops)), pa.py_buffer(data)]
+    fragments = pa.Array.from_buffers(pa.string(), len(stops), buffers)
+    is_last = np.isin(stops, ends, assume_unique=True)
+    inner, last = np.flatnonzero(~is_last), np.flatnonzero(is_last)
+    ids = in_places([
+        (inner, looked_up(inner_fragments, fragments.take(pa.array(inner)))),
+        (last, looked_up(last_fragments, fragments.take(pa.array(last)))),
+    ])
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(np.append(0, last + 1), pa.int32()), ids), b"")
+
+
+def _mixed_ids(tokenizer: Tokenizer, letter_ids: Callable[[pa.Array], pa.Array], words: pa.Array) -> pa.Array:
+    """Encode words, each first cut at its forced boundaries.
+
+    Runs of Latin letters are cut, and the marks that end a sentence taken
+    off: there the tokenizer's own normalisation and word splitting change
+    nothing, wherever a cut falls. Other words go to the tokenizer whole.
+    """
+    latin, bodies, marks, other = [], [], [], []
+    for i, word in enumerate(words.to_pylist()):
+        body = word.rstrip(END_MARKS)
+        lower = body.lower()
+        if lower.isalpha() and max(lower) < "ɐ":
+            latin.append(i)
+            bodies.append(lower)
+            marks.append(word[len(body) :])
+        else:
+            other.append(i)
+    whole = whole_ids(tokenizer, words.take(pa.array(other, pa.int64())))
+    if not latin:
+        return whole
+    ends = pa.array(marks).dictionary_encode()
+    mark_ids = whole_ids(tokenizer, ends.dictionary).take(ends.indices)
+    ids = pc.binary_join_element_wise(letter_ids(pa.array(bodies)), mark_ids, b"")
+    return in_places([(np.array(latin), ids), (np.array(other, np.int64), whole)])
+
+
 class ForcedBoundaryEncoder:
     """Ids and texts as the tokenizer in ``path`` gives them, without added begin or end tokens."""
 
@@ -43,16 +88,16 @@ class ForcedBoundaryEncoder:
         self.suffix = spec["model"]["end_of_word_suffix"] or ""
         self.whole = Tokenizer.from_str(json.dumps(spec))
         spec["model"]["end_of_word_suffix"] = None
-        self.inner = Tokenizer.from_str(json.dumps(spec))
+        inner = Tokenizer.from_str(json.dumps(spec))
         self.joined = self._byte_pairs(spec["model"]["vocab"])
         if self.joined[list(WHITE_SPACE)].any() or self.joined[:, list(WHITE_SPACE)].any():
             raise ValueError(f"tokens of {path} span white space, which this encoder cuts at")
         size = self.whole.get_vocab_size()
         self.tokens = pa.array([self.whole.id_to_token(i) or "" for i in range(size)])
-        self.words = Memo(self._encode_words)
-        self.latin = Memo(self._encode_letters)
-        self.inner_fragments = Memo(partial(_fragment_ids, self.inner))
-        self.last_fragments = Memo(partial(_fragment_ids, self.whole))
+        # The stores hold no method of this encoder, so that its memory is free as soon as it is dropped.
+        letter_ids = partial(_letter_ids, self.joined, Memo(partial(_fragment_ids, inner)), Memo(partial(_fragment_ids, self.whole)))
+        self.words = Memo(partial(_mixed_ids, self.whole, letter_ids))
+        self.latin = Memo(letter_ids)
 
     def _byte_pairs(self, vocab: Iterable[str]) -> np.ndarray:
         """Which pairs of neighbouring bytes occur inside some token."""
@@ -63,49 +108,6 @@ class ForcedBoundaryEncoder:
             joined[own[:-1], own[1:]] = True
         return joined
 
-    def _encode_words(self, words: pa.Array) -> pa.Array:
-        """Encode words, each first cut at its forced boundaries.
-
-        Runs of Latin letters are cut, and the marks that end a sentence taken
-        off: there the tokenizer's own normalisation and word splitting change
-        nothing, wherever a cut falls. Other words go to the tokenizer whole.
-        """
-        latin, bodies, marks, other = [], [], [], []
-        for i, word in enumerate(words.to_pylist()):
-            body = word.rstrip(END_MARKS)
-            lower = body.lower()
-            if lower.isalpha() and max(lower) < "ɐ":
-                latin.append(i)
-                bodies.append(lower)
-                marks.append(word[len(body) :])
-            else:
-                other.append(i)
-        whole = whole_ids(self.whole, words.take(pa.array(other, pa.int64())))
-        if not latin:
-            return whole
-        ends = pa.array(marks).dictionary_encode()
-        mark_ids = whole_ids(self.whole, ends.dictionary).take(ends.indices)
-        ids = pc.binary_join_element_wise(self._encode_letters(pa.array(bodies)), mark_ids, b"")
-        return in_places([(np.array(latin), ids), (np.array(other, np.int64), whole)])
-
-    def _encode_letters(self, words: pa.Array) -> pa.Array:
-        """Encode words of lower-case letters by their fragments."""
-        ends = np.cumsum(np.asarray(pc.binary_length(words)), dtype=np.int32)
-        data = np.frombuffer(pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words), "")[0].as_py().encode(), np.uint8)
-        # No cut inside a character: its later bytes are 10xxxxxx.
-        cut = np.append(~self.joined[data[:-1], data[1:]] & (data[1:] & 0xC0 != 0x80), True)
-        cut[ends - 1] = True
-        stops = np.flatnonzero(cut).astype(np.int32) + 1
-        buffers = [None, pa.py_buffer(np.append(np.int32(0), stops)), pa.py_buffer(data)]
-        fragments = pa.Array.from_buffers(pa.string(), len(stops), buffers)
-        is_last = np.isin(stops, ends, assume_unique=True)
-        inner, last = np.flatnonzero(~is_last), np.flatnonzero(is_last)
-        ids = in_places([
-            (inner, looked_up(self.inner_fragments, fragments.take(pa.array(inner)))),
-            (last, looked_up(self.last_fragments, fragments.take(pa.array(last)))),
-        ])
-        return pc.binary_join(pa.ListArray.from_arrays(pa.array(np.append(0, last + 1), pa.int32()), ids), b"")
-
     def _word_ids(self, words: pa.Array) -> pa.Array:
         """The ids of different words. Latin letters and the marks behind them are looked up apart, without a loop."""
         simple = np.asarray(pc.match_substring_regex(words, LATIN_WORD))

@@ -79,7 +79,8 @@ class Block:
         while len(rest):
             more = rest > 255
             levels.append(Level.of(rest.astype(np.uint8), more))
-            rest = rest[more] >> 8
+            rest = rest[more]
+            rest >>= 8
         has_id = np.array([d is not None for d in doc_ids], np.uint8)
         return cls(place, np.array([d or 0 for d in doc_ids], "<i8"), has_id, ends, levels)
 
@@ -155,8 +156,8 @@ def write_token_files(documents: DataFrame, tokenizer: str, end_id: int, path: s
             doc_ids += batch.column("doc_id").to_pylist()
             ids += new
             held += sum(map(len, new)) // 4
+            pa.default_memory_pool().release_unused()  # encoding takes many times the room of the ids
             if held >= block_tokens:
-                pa.default_memory_pool().release_unused()  # a block takes several times the room of its ids
                 yield pa.record_batch([pa.array([Block.of((partition, number), doc_ids, ids).to_bytes()])], ["value"])
                 doc_ids, ids, held, number = [], [], 0, number + 1
         if ids:
@@ -181,8 +182,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
             )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder.cache_clear()  # a worker that wrote files before needs its vocabulary no more
-        pa.default_memory_pool().release_unused()
+        pa.default_memory_pool().release_unused()  # a worker that wrote files before keeps free memory
         names = ["partition", "number", "doc_id", "in_block", "ids"]
         for batch in batches:
             for content in batch.column("content"):

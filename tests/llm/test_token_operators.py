@@ -1,14 +1,16 @@
 """Token operators give what the tokenizers library gives, and their files and sequences hold every id."""
 
+import gc
 import os
 import random
+import weakref
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from ledgerflow.llm import forced_boundaries, packing, token_counts, token_files
+from ledgerflow.llm import byte_level, forced_boundaries, packing, token_counts, token_files
 from ledgerflow.llm.memo import Memo
 from ledgerflow.session import scratch_path
 
@@ -105,3 +107,16 @@ def test_a_full_store_keeps_frequent_words():
         assert len(memo.keys) == len(memo.values) <= 10
     assert memo.get(pa.array([], pa.string())).to_pylist() == []
     assert asked.count("the") == asked.count("of") == 1 and len(asked) == 102
+
+
+@pytest.mark.parametrize(("module", "name"), [(forced_boundaries, "word_bpe_49k.json"), (byte_level, "byte_bpe_50k.json")])
+def test_a_dropped_encoder_is_freed_at_once(module, name):
+    module.encoder.cache_clear()
+    gc.disable()
+    try:
+        encoder = weakref.ref(module.encoder(path(name)))
+        encoder().encode(pa.array(["Some words, and a few more.", None]))
+        module.encoder.cache_clear()
+        assert encoder() is None
+    finally:
+        gc.enable()
