@@ -54,7 +54,11 @@ def split_words(texts: pa.Array) -> Words:
 
 
 def sliced(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in order, in batches of about ``size`` bytes of ``column``."""
+    """The rows of ``batches`` in order, in batches of about ``size`` bytes of ``column``.
+
+    Work on a slice takes many times the room of its text. That is given back after
+    each slice, as workers live on while other stages of a job need the memory.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -63,6 +67,7 @@ def sliced(batches: Iterable[pa.RecordBatch], column: str = "text", size: int =
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
         for start, end in zip(cuts, cuts[1:]):
             yield batch.slice(start, end - start)
+            pa.default_memory_pool().release_unused()
 
 
 def mixed(values: np.ndarray) -> np.ndarray:

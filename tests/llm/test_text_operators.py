@@ -1,6 +1,7 @@
 """Text operators against plain Python, on small made-up texts with odd rows among them."""
 
 import itertools
+import os
 import random
 import re
 from collections import Counter
@@ -10,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from ledgerflow.llm import near_duplicates, repeated_phrases, repetition, top_k, toxicity, url_filter
-from ledgerflow.llm.words import split_words
+from ledgerflow.llm.words import sliced, split_words
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 ODD = [None, "", " \n\t ", "one", "É é  x", "a " * 5000]
@@ -35,6 +36,22 @@ def frame(spark, texts, **extra):
     return spark.createDataFrame(rows, "doc_id long, text string, score string, n_removed long")
 
 
+def resident_mb():
+    with open("/proc/self/statm") as file:
+        return int(file.read().split()[1]) * os.sysconf("SC_PAGE_SIZE") >> 20
+
+
+def test_memory_is_given_back_after_each_slice():
+    texts = pa.array([" ".join(str(i * j) for j in range(2000)) for i in range(1000)])
+    pool = pa.default_memory_pool()
+    pool.release_unused()
+    for part in sliced([pa.record_batch([texts], ["text"])], size=3 << 20):
+        split_words(part.column("text"))
+    held = resident_mb()
+    pool.release_unused()
+    assert held - resident_mb() < 8
+
+
 def test_repeated_passages(spark):
     texts = made_up_texts()
     docs = [WORD.findall(t or "") for t in [*texts, texts[-1]]]
